@@ -216,3 +216,78 @@ def summarize(results: dict[str, DataFrame]) -> DataFrame:
         kind = "profile" if name.startswith("profile_") else "check"
         rows.append((name, kind, n, None if kind == "profile" else n == 0))
     return spark.createDataFrame(rows, "check_name string, kind string, result_rows bigint, passed boolean")
+
+
+# DuckDB statements of every check over the bronze tables, used by the tests as an independent
+# statement of each result; ``{as_of}`` is the load time. Silver and gold tables are the common
+# table expressions ``silver_<table>`` and ``gold_<table>``.
+def _check_bodies() -> dict[str, str]:
+    fact_cols = "f.order_number, f.product_key, f.customer_key, f.order_date, f.shipping_date, f.due_date, f.sales_amount, f.quantity, f.price"
+    cust_cols = ", ".join(f"c.{c}" for c in column_names(GOLD["dim_customers"])[1:])
+    prod_cols = ", ".join(f"p.{c}" for c in column_names(GOLD["dim_products"])[1:])
+    raw_date = ("SELECT sls_ord_num, '{c}' AS date_column, {c} AS raw_value FROM crm_sales_details "
+                "WHERE {c} IS NOT NULL AND ({c} < 19000101 OR {c} > 20500101 OR NOT coalesce({c} BETWEEN 10000000 AND 99999999 "
+                "AND try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') IS NOT NULL, FALSE))")
+    fanout = ("SELECT '{name}' AS lookup, upper(rtrim({key}, ' ')) AS match_key, count(*) AS match_count FROM {table} "
+              "WHERE {key} IS NOT NULL {extra} GROUP BY 2 HAVING count(*) > 1")
+    return {
+        "check_customer_id": "SELECT cst_id, count(*) AS duplicate_count FROM silver_crm_cust_info GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL",
+        "check_customer_key_spaces": "SELECT cst_key FROM silver_crm_cust_info WHERE rtrim(cst_key, ' ') <> trim(cst_key, ' ')",
+        "profile_marital_status": "SELECT DISTINCT cst_marital_status FROM silver_crm_cust_info",
+        "check_product_id": "SELECT prd_id, count(*) AS duplicate_count FROM silver_crm_prd_info GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL",
+        "check_product_name_spaces": "SELECT prd_nm FROM silver_crm_prd_info WHERE rtrim(prd_nm, ' ') <> trim(prd_nm, ' ')",
+        "check_product_cost": "SELECT prd_cost FROM silver_crm_prd_info WHERE prd_cost < 0 OR prd_cost IS NULL",
+        "profile_product_line": "SELECT DISTINCT prd_line FROM silver_crm_prd_info",
+        "check_product_date_order": "SELECT * FROM silver_crm_prd_info WHERE prd_end_dt < prd_start_dt",
+        "check_raw_due_dates": "SELECT NULLIF(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details WHERE sls_due_dt < 19000101 OR sls_due_dt > 20500101",
+        "check_sales_date_order": "SELECT * FROM silver_crm_sales_details WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt",
+        "check_sales_consistency": (
+            "SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_crm_sales_details "
+            "WHERE NOT coalesce(sls_sales = sls_quantity * sls_price AND sls_sales > 0 AND sls_quantity > 0 AND sls_price > 0, FALSE) "
+            "ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST"),
+        "check_birthdate_range": "SELECT DISTINCT bdate FROM silver_erp_cust_az12 WHERE bdate < DATE '1924-01-01' OR bdate > TIMESTAMP '{as_of}'",
+        "profile_erp_gender": "SELECT DISTINCT gen FROM silver_erp_cust_az12",
+        "profile_country": "SELECT DISTINCT cntry FROM silver_erp_loc_a101 ORDER BY cntry NULLS FIRST",
+        "check_category_spaces": (
+            "SELECT * FROM silver_erp_px_cat_g1v2 WHERE coalesce(rtrim(cat, ' ') <> trim(cat, ' '), FALSE) "
+            "OR coalesce(rtrim(subcat, ' ') <> trim(subcat, ' '), FALSE) "
+            "OR coalesce(rtrim(maintenance, ' ') <> trim(maintenance, ' '), FALSE)"),
+        "profile_maintenance": "SELECT DISTINCT maintenance FROM silver_erp_px_cat_g1v2",
+        "check_customer_key_unique": "SELECT customer_key, count(*) AS duplicate_count FROM gold_dim_customers WHERE customer_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1",
+        "check_product_key_unique": "SELECT product_key, count(*) AS duplicate_count FROM gold_dim_products WHERE product_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1",
+        "check_fact_orphans": (
+            f"SELECT {fact_cols}, {cust_cols}, {prod_cols} FROM gold_fact_sales f "
+            "LEFT JOIN gold_dim_customers c ON f.customer_key = c.customer_key "
+            "LEFT JOIN gold_dim_products p ON f.product_key = p.product_key "
+            "WHERE c.customer_key IS NULL OR p.product_key IS NULL"),
+        "check_dimension_fanout": " UNION ALL ".join([
+            fanout.format(name="erp_cust_az12", key="cid", table="silver_erp_cust_az12",
+                          extra="AND upper(rtrim(cid, ' ')) IN (SELECT upper(rtrim(cst_key, ' ')) FROM silver_crm_cust_info)"),
+            fanout.format(name="erp_loc_a101", key="cid", table="silver_erp_loc_a101",
+                          extra="AND upper(rtrim(cid, ' ')) IN (SELECT upper(rtrim(cst_key, ' ')) FROM silver_crm_cust_info)"),
+            fanout.format(name="erp_px_cat_g1v2", key="id", table="silver_erp_px_cat_g1v2",
+                          extra="AND upper(rtrim(id, ' ')) IN (SELECT upper(rtrim(cat_id, ' ')) FROM silver_crm_prd_info WHERE prd_end_dt IS NULL AND cat_id IS NOT NULL)"),
+            fanout.format(name="dim_products", key="product_number", table="gold_dim_products", extra="")]),
+        "check_unmatched_categories": (
+            "SELECT category_id, count(*) AS product_count FROM gold_dim_products d WHERE NOT EXISTS ("
+            "SELECT 1 FROM silver_erp_px_cat_g1v2 g WHERE upper(rtrim(g.id, ' ')) = upper(rtrim(d.category_id, ' '))) "
+            "GROUP BY category_id"),
+        "check_raw_sales_dates": " UNION ALL ".join(raw_date.format(c=c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
+    }
+
+
+CHECK_BODIES_SQL = _check_bodies()
+
+
+def _with_gold(body: str) -> str:
+    from .gold import GOLD_CTES
+    return "WITH " + GOLD_CTES + "\nSELECT * FROM (" + body + ") r"
+
+
+CHECKS_SQL = {name: _with_gold(body) for name, body in CHECK_BODIES_SQL.items()}
+
+RUN_QUALITY_CHECKS_SQL = _with_gold(" UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, '{'profile' if name.startswith('profile_') else 'check'}' AS kind, "
+    f"CAST(count(*) AS BIGINT) AS result_rows, "
+    f"{'CAST(NULL AS BOOLEAN)' if name.startswith('profile_') else 'count(*) = 0'} AS passed "
+    f"FROM ({CHECK_BODIES_SQL[name]}) q{i}" for i, name in enumerate(SUITE)))

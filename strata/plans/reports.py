@@ -248,3 +248,157 @@ def dormant_customers(fact: DataFrame, dim_customers: DataFrame, as_of: _dt.date
         activity, F.col("customer_key") == F.col("_ak"), "left")
     return (joined.where(~F.coalesce(F.col("_recent"), F.lit(False)))
             .select("customer_key", "customer_number", "last_order_date"))
+
+
+# DuckDB statements of the reports over the bronze tables, used by the tests as an independent
+# statement of each result; ``{as_of}`` is the load time.
+def _with_gold(body: str) -> str:
+    from .gold import GOLD_CTES
+    return "WITH " + GOLD_CTES + ",\n" + body
+
+
+_TODAY = "CAST(TIMESTAMP '{as_of}' AS DATE)"
+
+SALES_BY_YEAR_CATEGORY_COUNTRY_SQL = _with_gold("""
+r AS (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.category, c.country,
+        CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+      FROM gold_fact_sales f
+      LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
+      LEFT JOIN gold_dim_customers c ON f.customer_key = c.customer_key
+      GROUP BY 1, 2, 3)
+SELECT * FROM r""")
+
+SALES_TREND_BY_MONTH_SQL = _with_gold("""
+r AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+        CAST(sum(sales_amount) AS BIGINT) AS total_sales, count(DISTINCT customer_key) AS total_customers,
+        CAST(sum(quantity) AS BIGINT) AS total_quantity
+      FROM gold_fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT * FROM r""")
+
+SALES_CUMULATIVE_BY_MONTH_SQL = _with_gold("""
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+        CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS total_sales
+      FROM gold_fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT order_month, total_sales,
+  CAST(sum(total_sales) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total_sales
+FROM m""")
+
+PRODUCT_PERFORMANCE_YEARLY_SQL = _with_gold("""
+y AS (SELECT product_key, CAST(year(order_date) AS INTEGER) AS order_year,
+        CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS current_sales
+      FROM gold_fact_sales WHERE product_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)
+SELECT y.product_key, y.order_year, p.product_name, y.current_sales,
+  avg(y.current_sales) OVER (PARTITION BY y.product_key) AS avg_sales,
+  y.current_sales - avg(y.current_sales) OVER (PARTITION BY y.product_key) AS diff_from_avg,
+  prev.current_sales AS prev_year_sales, y.current_sales - prev.current_sales AS yoy_change
+FROM y
+LEFT JOIN y prev ON prev.product_key = y.product_key AND prev.order_year = y.order_year - 1
+LEFT JOIN gold_dim_products p ON p.product_key = y.product_key""")
+
+CATEGORY_SHARE_OF_SALES_SQL = _with_gold("""
+c AS (SELECT p.category, CAST(sum(coalesce(f.sales_amount, 0)) AS BIGINT) AS total_sales
+      FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key GROUP BY 1)
+SELECT category, total_sales,
+  CASE WHEN sum(total_sales) OVER () <> 0 THEN CAST(total_sales AS DOUBLE) * 100.0 / sum(total_sales) OVER () END AS share_pct
+FROM c""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _with_gold("""
+t AS (SELECT product_key, CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS total_sales
+      FROM gold_fact_sales WHERE product_key IS NOT NULL GROUP BY 1),
+r AS (SELECT p.category,
+        CAST(row_number() OVER (PARTITION BY p.category ORDER BY t.total_sales DESC, t.product_key ASC) AS INTEGER) AS sales_rank,
+        t.product_key, p.product_name, t.total_sales
+      FROM t LEFT JOIN gold_dim_products p ON p.product_key = t.product_key)
+SELECT * FROM r WHERE sales_rank <= 5""")
+
+CUSTOMER_ORDER_SUMMARY_SQL = _with_gold("""
+a AS (SELECT customer_key, count(DISTINCT order_number) AS total_orders,
+        CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS total_sales,
+        CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity,
+        count(DISTINCT product_key) AS total_products,
+        min(order_date) AS first_order_date, max(order_date) AS last_order_date
+      FROM gold_fact_sales WHERE customer_key IS NOT NULL GROUP BY 1)
+SELECT a.customer_key, c.customer_number, a.total_orders, a.total_sales, a.total_quantity, a.total_products,
+  a.first_order_date, a.last_order_date,
+  CAST((year(a.last_order_date) - year(a.first_order_date)) * 12
+       + month(a.last_order_date) - month(a.first_order_date) AS INTEGER) AS lifespan_months,
+  CAST((year(""" + _TODAY + """) - year(a.last_order_date)) * 12
+       + month(""" + _TODAY + """) - month(a.last_order_date) AS INTEGER) AS recency_months
+FROM a LEFT JOIN gold_dim_customers c ON c.customer_key = a.customer_key""")
+
+NEW_CUSTOMERS_BY_MONTH_SQL = _with_gold("""
+f AS (SELECT customer_key, min(order_date) AS d FROM gold_fact_sales
+      WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', d) AS DATE) AS first_order_month, count(*) AS new_customers FROM f GROUP BY 1""")
+
+CUSTOMER_RETENTION_COHORTS_SQL = _with_gold("""
+a AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS m
+      FROM gold_fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_key, min(m) AS cohort_month FROM a GROUP BY 1)
+SELECT c.cohort_month,
+  CAST((year(a.m) - year(c.cohort_month)) * 12 + month(a.m) - month(c.cohort_month) AS INTEGER) AS months_since,
+  count(*) AS active_customers
+FROM a JOIN c ON a.customer_key = c.customer_key GROUP BY 1, 2""")
+
+SALES_BY_COUNTRY_GENDER_SQL = _with_gold("""
+r AS (SELECT c.country, c.gender, CAST(sum(coalesce(f.sales_amount, 0)) AS BIGINT) AS total_sales,
+        count(DISTINCT f.customer_key) AS total_customers, count(DISTINCT f.order_number) AS total_orders
+      FROM gold_fact_sales f LEFT JOIN gold_dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2)
+SELECT * FROM r""")
+
+SALES_BY_AGE_BAND_SQL = _with_gold("""
+j AS (SELECT f.customer_key, f.sales_amount, c.customer_key AS ck, c.birthdate,
+        year(""" + _TODAY + """) - year(c.birthdate)
+          - CASE WHEN month(""" + _TODAY + """) < month(c.birthdate)
+                   OR (month(""" + _TODAY + """) = month(c.birthdate) AND day(""" + _TODAY + """) < day(c.birthdate))
+                 THEN 1 ELSE 0 END AS age
+      FROM gold_fact_sales f LEFT JOIN gold_dim_customers c ON f.customer_key = c.customer_key)
+SELECT CASE WHEN ck IS NOT NULL AND age >= 0 THEN CAST(floor(age / 10) * 10 AS INTEGER) END AS band_start,
+  count(DISTINCT customer_key) AS customers, CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS total_sales
+FROM j GROUP BY 1""")
+
+ORDER_TOTALS_SQL = _with_gold("""
+r AS (SELECT order_number, count(*) AS line_count, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity,
+        CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS total_sales, min(order_date) AS order_date,
+        count(DISTINCT customer_key) AS customer_count
+      FROM gold_fact_sales WHERE order_number IS NOT NULL GROUP BY 1)
+SELECT * FROM r""")
+
+SHIPPING_LEAD_TIMES_SQL = _with_gold("""
+r AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(shipping_date) AS dated_lines,
+        avg(CASE WHEN shipping_date IS NOT NULL THEN shipping_date - order_date END) AS avg_ship_days,
+        count(*) FILTER (WHERE shipping_date > due_date) AS late_lines
+      FROM gold_fact_sales WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT * FROM r""")
+
+PRODUCT_LINE_MIX_SQL = _with_gold("""
+m AS (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_line,
+        CAST(sum(coalesce(f.sales_amount, 0)) AS BIGINT) AS total_sales,
+        CAST(sum(coalesce(f.quantity, 0)) AS BIGINT) AS total_quantity
+      FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
+      WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT order_year, product_line, total_sales, total_quantity,
+  CASE WHEN sum(total_sales) OVER (PARTITION BY order_year) <> 0
+       THEN CAST(total_sales AS DOUBLE) * 100.0 / sum(total_sales) OVER (PARTITION BY order_year) END AS year_share_pct
+FROM m""")
+
+GROSS_MARGIN_BY_CATEGORY_SQL = _with_gold("""
+g AS (SELECT p.category, CAST(sum(coalesce(f.sales_amount, 0)) AS BIGINT) AS revenue,
+        CAST(sum(coalesce(CAST(p.cost AS BIGINT) * f.quantity, 0)) AS BIGINT) AS cost_of_goods
+      FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key GROUP BY 1)
+SELECT category, revenue, cost_of_goods, revenue - cost_of_goods AS gross_margin FROM g""")
+
+PRODUCT_PAIRS_IN_ORDERS_SQL = _with_gold("""
+b AS (SELECT DISTINCT order_number, product_key FROM gold_fact_sales
+      WHERE order_number IS NOT NULL AND product_key IS NOT NULL)
+SELECT x.product_key AS product_key_a, y.product_key AS product_key_b, count(*) AS orders_together
+FROM b x JOIN b y ON x.order_number = y.order_number AND x.product_key < y.product_key GROUP BY 1, 2""")
+
+DORMANT_CUSTOMERS_SQL = _with_gold("""
+a AS (SELECT customer_key,
+        max(order_date) FILTER (WHERE order_date <= """ + _TODAY + """) AS last_order_date,
+        bool_or(order_date <= """ + _TODAY + """ AND order_date > """ + _TODAY + """ - 365) AS recent
+      FROM gold_fact_sales WHERE customer_key IS NOT NULL GROUP BY 1)
+SELECT c.customer_key, c.customer_number, a.last_order_date
+FROM gold_dim_customers c LEFT JOIN a ON a.customer_key = c.customer_key
+WHERE NOT coalesce(a.recent, FALSE)""")

@@ -185,3 +185,44 @@ class _audited:
             else:
                 self.audit.append((self.layer, self.table, "failed", None, seconds, str(exc)[:2000]))
         return False
+
+
+# DuckDB statements of the loads over the source tables, used by the tests as an independent
+# statement of each result; ``{as_of}`` is the load time.
+def _load_sql() -> dict[str, str]:
+    from ..schemas import GOLD, SILVER, column_names
+    from ..sources.landing import landed_data_lines_sql, landed_rows_sql
+    from .gold import GOLD_CTES
+    from .silver import SILVER_CTES
+
+    bronze_rows = {t: landed_rows_sql(SOURCE_FILES[t], BRONZE[t]) for t in TABLE_ORDER}
+    out = {}
+    for t in TABLE_ORDER:
+        out[f"bronze_{t}"] = f"SELECT {', '.join(column_names(BRONZE[t]))} FROM ({bronze_rows[t]}) r"
+    out["load_bronze"] = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({bronze_rows[t]}) a) AS rows_loaded, "
+        f"(SELECT count(*) FROM ({landed_data_lines_sql(SOURCE_FILES[t])}) b) - (SELECT count(*) FROM ({bronze_rows[t]}) c) AS rows_rejected"
+        for t in TABLE_ORDER)
+    out["load_silver"] = "WITH " + SILVER_CTES + "\n" + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM silver_{t}) AS rows_written" for t in TABLE_ORDER)
+    out["load_gold"] = "WITH " + GOLD_CTES + "\n" + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, (SELECT count(*) FROM gold_{t}) AS rows_written" for t in GOLD_ORDER)
+    # The whole load from landed lines: bronze tables as common table expressions shadow the
+    # delivered ones, and silver and gold are stated over them.
+    landed_bronze = ",\n".join(
+        f"{t} AS (SELECT {', '.join(column_names(BRONZE[t]))} FROM ({bronze_rows[t]}) r)" for t in TABLE_ORDER)
+    counts = (
+        [f"SELECT 'bronze' AS layer, '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count" for t in TABLE_ORDER]
+        + [f"SELECT 'silver', '{t}', (SELECT count(*) FROM silver_{t})" for t in TABLE_ORDER]
+        + [f"SELECT 'gold', '{t}', (SELECT count(*) FROM gold_{t})" for t in GOLD_ORDER])
+    out["reload_after_failure"] = "WITH " + landed_bronze + ",\n" + GOLD_CTES + "\n" + " UNION ALL ".join(counts)
+    views = []
+    for t in GOLD_ORDER:
+        views += [f"SELECT '{t}' AS view_name, {i + 1} AS ordinal, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type"
+                  for i, f in enumerate(GOLD[t].fields)]
+    out["publish_gold_views"] = " UNION ALL ".join(views)
+    assert set(SILVER) == set(TABLE_ORDER)
+    return out
+
+
+LOADS_SQL = _load_sql()

@@ -76,3 +76,45 @@ def parse_lines(lines: DataFrame, kind: str, schema: StructType) -> tuple[DataFr
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _duckdb_value(i: int, name: str, dtype: DataType) -> tuple[str, str]:
+    """DuckDB expression and validity test of field ``i`` (1-based) of ``parts``."""
+    raw = f"parts[{i}]"
+    if isinstance(dtype, StringType):
+        return f"NULLIF({raw}, '') AS {name}", "TRUE"
+    if isinstance(dtype, (IntegerType, LongType)):
+        sql_type = "INTEGER" if isinstance(dtype, IntegerType) else "BIGINT"
+        ok = f"({raw} = '' OR (regexp_full_match({raw}, '-?[0-9]+') AND TRY_CAST({raw} AS {sql_type}) IS NOT NULL))"
+        return f"CASE WHEN {raw} <> '' THEN TRY_CAST({raw} AS {sql_type}) END AS {name}", ok
+    parsed = f"CAST(try_strptime({raw}, '%Y-%m-%d') AS DATE)"
+    ok = f"({raw} = '' OR (regexp_full_match({raw}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {parsed} IS NOT NULL))"
+    if isinstance(dtype, TimestampNTZType):
+        return f"CASE WHEN {raw} <> '' THEN CAST({parsed} AS TIMESTAMP) END AS {name}", ok
+    return f"CASE WHEN {raw} <> '' THEN {parsed} END AS {name}", ok
+
+
+def landed_rows_sql(kind: str, schema: StructType) -> str:
+    """DuckDB statement of ``parse_lines`` rows over a ``landed_lines`` table, used by the tests."""
+    values, checks = zip(*[_duckdb_value(i + 1, f.name, f.dataType) for i, f in enumerate(schema.fields)])
+    return f"""
+SELECT file_name, line_no, {', '.join(values)}
+FROM (
+  SELECT file_name, line_no, string_split(text, ',') AS parts
+  FROM (
+    SELECT file_name, line_no,
+      CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+    FROM landed_lines
+    WHERE lower(regexp_extract(file_name, '[^/]*$')) = '{kind.lower()}' AND line_no <> 1) t
+  WHERE text <> '') f
+WHERE len(parts) = {len(schema.fields)} AND {' AND '.join(checks)}
+"""
+
+
+def landed_data_lines_sql(kind: str) -> str:
+    """DuckDB statement of the non-empty data lines of one kind (parsed or rejected)."""
+    return f"""
+SELECT file_name, line_no FROM landed_lines
+WHERE lower(regexp_extract(file_name, '[^/]*$')) = '{kind.lower()}' AND line_no <> 1
+  AND (CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END) <> ''
+"""

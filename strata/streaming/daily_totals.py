@@ -56,3 +56,15 @@ def run(spark: SparkSession, source_dir: str, file_glob: str | None, root: str,
     _, checkpoint = paths(root)
     run_available(start(spark, source_dir, file_glob, root, as_of, max_files), checkpoint)
     return stored(spark, root)
+
+
+def _totals_sql() -> str:
+    from ..plans.silver import SILVER_SALES_SQL
+    return f"""
+SELECT sls_order_dt AS order_date, count(*) AS line_count, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+  CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM ({SILVER_SALES_SQL}) s GROUP BY 1"""
+
+
+# DuckDB statement of the final totals over the sales table, used by the tests.
+DAILY_SALES_TOTALS_SQL = _totals_sql()
