@@ -15,8 +15,11 @@ def parse_yyyymmdd(c) -> Column:
     calendar date (20230230). Far-future dates are kept.
     """
     v = col(c)
-    return F.when(v.between(10000000, 99999999),
-                  F.try_to_date(v.cast("string"), "yyyyMMdd"))
+    year = (v / 10000).cast("int")
+    month = ((v / 100).cast("int") % 100)
+    day = v % 100
+    made = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    return F.when(v.between(10000000, 99999999), made)
 
 
 def is_calendar_yyyymmdd(c) -> Column:

@@ -1,8 +1,10 @@
 """Operators that need a total order over a whole table.
 
-A window with an ORDER BY but no PARTITION BY sends every row to one task. These operators sort
-with a range-partitioned shuffle instead, materialize the sorted rows once, and derive positions
-from per-partition row counts, a table with one row per partition.
+A window with an ORDER BY but no PARTITION BY sends every row to one task. These operators count
+the rows first: when they fit one task (``strata.singleTask.maxRows``) the plain window is the
+cheapest plan; beyond that they sort with a range-partitioned shuffle, materialize the sorted
+rows once, and derive positions from per-partition row counts, a table with one row per
+partition.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, single_task_row_limit
 
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -30,6 +32,9 @@ def add_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
     ``order`` should make the order total (end with every column) for stable numbers.
     """
+    if df.count() <= single_task_row_limit(df.sparkSession):
+        number = F.row_number().over(Window.orderBy(*order)).cast("long")
+        return df.select(number.alias(name), *[F.col(c) for c in df.columns])
     tagged = _sorted_with_ids(df, order)
     parts = (tagged.select((F.shiftright(F.col("_rid"), _ROW_BITS)).alias("_pid"), "_rid")
              .groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
@@ -48,8 +53,11 @@ def next_in_group(df: DataFrame, group: Column, order: list[Column], value: Colu
     Equivalent to ``lead(value) OVER (PARTITION BY group ORDER BY order)``, where NULL groups form
     one group. The table is range-sorted on (group, order), so one large group is spread over many
     partitions instead of landing in one task; a row whose successor sits in a later partition
-    reads it from a one-row-per-partition table of first rows.
+    reads it from a one-row-per-partition table of first rows. A table small enough for one task
+    uses the plain window.
     """
+    if df.count() <= single_task_row_limit(df.sparkSession):
+        return df.withColumn(name, F.lead(value).over(Window.partitionBy(group).orderBy(*order)))
     with_keys = df.withColumn("_g", group).withColumn("_v", value)
     tagged = _sorted_with_ids(with_keys, [F.col("_g").asc_nulls_first()] + order)
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_rid"), _ROW_BITS))

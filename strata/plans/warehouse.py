@@ -15,10 +15,14 @@ import time
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import BRONZE, GOLD_ORDER, SOURCE_FILES, TABLE_ORDER
+from ..schemas import BRONZE, GOLD, GOLD_ORDER, SILVER, SOURCE_FILES, TABLE_ORDER
 from ..sources.landing import parse_lines
 from . import gold, silver
 
+_KNOWN_SCHEMAS = {**{("bronze", t): s for t, s in BRONZE.items()},
+                  **{("silver", t): s for t, s in SILVER.items()},
+                  **{("gold", t): s for t, s in GOLD.items()}}
+
 AUDIT_SCHEMA = "layer string, table_name string, status string, row_count bigint, seconds double, error string"
 
 
@@ -41,20 +45,26 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+    def read(self, layer: str, table: str, schema=None) -> DataFrame:
+        """A stored table; with its ``schema`` given, no job is spent reading file footers."""
+        schema = schema or _KNOWN_SCHEMAS.get((layer, table))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(layer, table))
 
     def create_layers(self) -> None:
         """Create the three layer databases in the session catalog if they are missing."""
         for layer in ("bronze", "silver", "gold"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
-    def publish(self, layer: str, table: str) -> None:
-        """Name a stored table ``<layer>.<table>`` in the catalog, pointing at its files."""
+    def publish(self, layer: str, table: str, schema=None) -> None:
+        """Name a stored table ``<layer>.<table>`` in the catalog, pointing at its files.
+
+        With ``schema`` given the catalog entry is created without reading the files.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        location = self.path(layer, table).replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{location}'")
+        self.spark.catalog.createTable(f"{layer}.{table}", path=self.path(layer, table), source="parquet",
+                                       schema=schema)
 
     def replace(self, layer: str, table: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Overwrite a table with ``df``; returns the stored table and the rows written.
@@ -65,8 +75,8 @@ class Warehouse:
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         observed.write.mode("overwrite").parquet(self.path(layer, table))
         if self.register:
-            self.publish(layer, table)
-        return self.read(layer, table), int(obs.get["rows"])
+            self.publish(layer, table, df.schema)
+        return self.read(layer, table, df.schema), int(obs.get["rows"])
 
     # Bronze -------------------------------------------------------------------------------
 

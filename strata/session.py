@@ -12,6 +12,8 @@ AS_OF_CONF = "strata.as_of"
 WAREHOUSE_CONF = "strata.warehouse.dir"
 BROADCAST_ROWS_CONF = "strata.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+SINGLE_TASK_ROWS_CONF = "strata.singleTask.maxRows"
+DEFAULT_SINGLE_TASK_ROWS = 1_000_000
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
@@ -30,6 +32,7 @@ def build_session(app_name: str = "strata", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     if shuffle_partitions:
@@ -61,6 +64,11 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def single_task_row_limit(spark: SparkSession) -> int:
+    """Largest row count an ordered window may process in one task."""
+    return int(spark.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
+
+
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
@@ -101,9 +109,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, so later stages see exactly these rows.
+    """Cut lineage by writing ``df`` as a Parquet table under the checkpoint folder.
 
-    Reliable checkpoints live on shared storage and survive the loss of an executor.
+    Later stages then read exactly these rows, with column pruning and one job for the write;
+    the folder is the cluster's shared checkpoint storage, so the rows survive the loss of an
+    executor.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = _join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..schemas import BRONZE
@@ -14,12 +13,13 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """A source table, cast to ``schema`` (by default its bronze schema when it has one)."""
-    df = spark.read.parquet(table_path(source_dir, name))
+    """A source table read with ``schema`` (by default its bronze schema when it has one).
+
+    Giving the schema spares a job that would read file footers to infer it.
+    """
     schema = schema or BRONZE.get(name)
-    if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(source_dir, name))
 
 
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

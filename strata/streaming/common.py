@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..session import path_exists
+
 LANDED_LINES = StructType([StructField("file_name", StringType(), True),
                            StructField("line_no", LongType(), True),
                            StructField("line", StringType(), True)])
@@ -37,12 +39,9 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows stored at ``path``, or no rows when nothing has been written there yet."""
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.createDataFrame([], schema)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..plans.customers import (CUSTOMER_COLUMNS, landed_candidates, newest_candidates,
                                table_candidates, with_source)
 from ..schemas import BRONZE, SOURCE_FILES
-from ..session import materialize
+from ..session import materialize, path_exists
 from ..sources.landing import parse_lines
 from .common import LANDED_LINES, read_stream, run_available, write_batch_partition
 
@@ -40,12 +40,8 @@ def _write_buckets(df: DataFrame, path: str, buckets: int) -> None:
 def seed(spark: SparkSession, customers: DataFrame, root: str, buckets: int = BUCKETS) -> None:
     """Create the table from the stored customers unless it already exists."""
     table, _, _ = paths(root)
-    try:
-        spark.read.parquet(table).limit(1).collect()
+    if path_exists(spark, table):
         return
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
     _write_buckets(newest_candidates(table_candidates(customers)), table, buckets)
 
 
