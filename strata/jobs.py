@@ -2,11 +2,11 @@
 
 The source folder holds the six bronze tables as delivered (``crm_cust_info.parquet`` and so on)
 and ``landed_lines.parquet``, the raw lines of the CSV extracts in the landing zone. Jobs whose
-purpose is to store tables write them under the warehouse root (``strata.warehouse.dir``, or a
+purpose is to store tables write them under the warehouse root (``spark.strata.warehouse.dir``, or a
 folder under the catalog's warehouse directory). Jobs that start from landed lines keep their
 own warehouse, so they never replace tables built from the delivered bronze tables.
 
-The run's clock ``as_of`` comes from the session setting ``strata.as_of`` (default: now).
+The run's clock ``as_of`` comes from the session setting ``spark.strata.as_of`` (default: now).
 """
 
 from __future__ import annotations

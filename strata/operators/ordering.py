@@ -1,7 +1,7 @@
 """Operators that need a total order over a whole table.
 
 A window with an ORDER BY but no PARTITION BY sends every row to one task. These operators count
-the rows first: when they fit one task (``strata.singleTask.maxRows``) the plain window is the
+the rows first: when they fit one task (``spark.strata.singleTask.maxRows``) the plain window is the
 cheapest plan; beyond that they sort with a range-partitioned shuffle, materialize the sorted
 rows once, and derive positions from per-partition row counts, a table with one row per
 partition.

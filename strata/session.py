@@ -8,11 +8,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-AS_OF_CONF = "strata.as_of"
-WAREHOUSE_CONF = "strata.warehouse.dir"
-BROADCAST_ROWS_CONF = "strata.broadcast.maxRows"
+AS_OF_CONF = "spark.strata.as_of"
+WAREHOUSE_CONF = "spark.strata.warehouse.dir"
+BROADCAST_ROWS_CONF = "spark.strata.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
-SINGLE_TASK_ROWS_CONF = "strata.singleTask.maxRows"
+SINGLE_TASK_ROWS_CONF = "spark.strata.singleTask.maxRows"
 DEFAULT_SINGLE_TASK_ROWS = 1_000_000
 
 
@@ -44,7 +44,7 @@ def build_session(app_name: str = "strata", master: str | None = None,
 
 
 def resolve_as_of(spark: SparkSession, as_of=None) -> _dt.datetime:
-    """The run's clock: an explicit value, else the session's ``strata.as_of``, else now.
+    """The run's clock: an explicit value, else the session's ``spark.strata.as_of``, else now.
 
     One value is fixed per run so every table of a load carries the same load time.
     """
@@ -76,7 +76,7 @@ def _join(base: str, *parts: str) -> str:
 def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """Folder that holds the bronze, silver and gold tables.
 
-    ``strata.warehouse.dir`` wins; otherwise a folder under the catalog's warehouse directory
+    ``spark.strata.warehouse.dir`` wins; otherwise a folder under the catalog's warehouse directory
     (shared storage on a cluster), one per source folder so loads of different sources do not
     replace each other's tables.
     """
