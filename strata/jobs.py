@@ -12,12 +12,13 @@ The run's clock ``as_of`` comes from the session setting ``spark.strata.as_of``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import approx, checks, customers, gold, reports, silver
 from .plans.warehouse import Warehouse
 from .schemas import BRONZE, SOURCE_FILES
 from .session import resolve_as_of, warehouse_root
-from .sources.landing import parse_lines
+from .sources.landing import parse_lines, union_all
 from .sources.tables import read_bronze, read_table
 from .streaming import customer_upserts, daily_totals, sales_ingest
 
@@ -68,11 +69,15 @@ def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
-def csv_scan_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed sales extract lines that were set aside, with the reason."""
-    _, rejects = parse_lines(Run(spark, source_dir).landed_lines(), SOURCE_FILES["crm_sales_details"],
-                             BRONZE["crm_sales_details"])
-    return rejects
+def rejected_landed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed extract line the bronze parse sets aside, across all six kinds, with the reason.
+
+    Gives a data steward the file, line number and text to fix at the source.
+    """
+    lines = Run(spark, source_dir).landed_lines()
+    parts = [parse_lines(lines, SOURCE_FILES[t], BRONZE[t])[1].withColumn("table_name", F.lit(t))
+             for t in BRONZE]
+    return union_all(parts).select("table_name", "file_name", "line_no", "line", "reason")
 
 
 def _bronze_job(table: str):
@@ -329,6 +334,7 @@ sales_by_country_gender = _customer_report(reports.sales_by_country_gender)
 customer_order_summary = _customer_report(reports.customer_order_summary, with_as_of=True)
 sales_by_age_band = _customer_report(reports.sales_by_age_band, with_as_of=True)
 dormant_customers = _customer_report(reports.dormant_customers, with_as_of=True)
+customer_segments = _customer_report(reports.customer_segments, with_as_of=True)
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -402,3 +402,27 @@ a AS (SELECT customer_key,
 SELECT c.customer_key, c.customer_number, a.last_order_date
 FROM gold_dim_customers c LEFT JOIN a ON a.customer_key = c.customer_key
 WHERE NOT coalesce(a.recent, FALSE)""")
+
+
+def customer_segments(fact: DataFrame, dim_customers: DataFrame, as_of: _dt.datetime,
+                      loyal_months: int = 12, high_spend: int = 5000) -> DataFrame:
+    """Customers who bought, grouped by history and spending: 'VIP' (at least ``loyal_months`` of
+    ordering and more than ``high_spend`` revenue), 'Regular' (long history, lower spending) and
+    'New' (shorter history or no dated order), with customer count and revenue per segment.
+    """
+    summary = customer_order_summary(fact, dim_customers, as_of)
+    loyal = F.coalesce(F.col("lifespan_months") >= loyal_months, F.lit(False))
+    segment = (F.when(loyal & (F.col("total_sales") > high_spend), F.lit("VIP"))
+               .when(loyal, F.lit("Regular")).otherwise(F.lit("New")))
+    return (summary.groupBy(segment.alias("segment"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("total_sales").cast("long").alias("total_sales")))
+
+
+CUSTOMER_SEGMENTS_SQL = _with_gold("""
+a AS (SELECT customer_key, CAST(sum(coalesce(sales_amount, 0)) AS BIGINT) AS total_sales,
+        (year(max(order_date)) - year(min(order_date))) * 12 + month(max(order_date)) - month(min(order_date)) AS lifespan
+      FROM gold_fact_sales WHERE customer_key IS NOT NULL GROUP BY 1)
+SELECT CASE WHEN coalesce(lifespan >= 12, FALSE) AND total_sales > 5000 THEN 'VIP'
+            WHEN coalesce(lifespan >= 12, FALSE) THEN 'Regular' ELSE 'New' END AS segment,
+  count(*) AS customers, CAST(sum(total_sales) AS BIGINT) AS total_sales
+FROM a GROUP BY 1""")

@@ -118,3 +118,13 @@ SELECT file_name, line_no FROM landed_lines
 WHERE lower(regexp_extract(file_name, '[^/]*$')) = '{kind.lower()}' AND line_no <> 1
   AND (CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END) <> ''
 """
+
+
+def rejected_lines_sql(kind: str, schema: StructType, table_name: str) -> str:
+    """DuckDB statement of the lines of one kind that ``parse_lines`` sets aside (without reason)."""
+    return f"""
+SELECT '{table_name}' AS table_name, d.file_name, d.line_no, l.line
+FROM ({landed_data_lines_sql(kind)}) d
+JOIN landed_lines l ON l.file_name = d.file_name AND l.line_no = d.line_no
+WHERE NOT EXISTS (SELECT 1 FROM ({landed_rows_sql(kind, schema)}) r
+                  WHERE r.file_name = d.file_name AND r.line_no = d.line_no)"""

@@ -46,3 +46,20 @@ def test_product_dates_read_as_midnight(spark):
     assert len(r) == 1 and str(r[0]["prd_start_dt"]) == "2020-02-29 00:00:00" and r[0]["prd_line"] == "R "
     assert r[0]["prd_end_dt"] is None
     assert sorted(x["line_no"] for x in bad.collect()) == [3, 4]
+
+
+def test_rejected_lines_cover_every_kind(spark, data_dir):
+    import os
+
+    import duckdb
+    from strata import jobs
+    from strata.schemas import SOURCE_FILES
+    from strata.sources.landing import rejected_lines_sql
+
+    folder = os.path.join(data_dir, "sf0.01")
+    got = sorted((r["table_name"], r["file_name"], r["line_no"], r["line"])
+                 for r in jobs.rejected_landed_lines(spark, folder).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW landed_lines AS SELECT * FROM read_parquet('{folder}/landed_lines.parquet')")
+    want = sorted(r for t in SOURCE_FILES for r in con.execute(rejected_lines_sql(SOURCE_FILES[t], BRONZE[t], t)).fetchall())
+    assert got == want and len(got) > 0

@@ -36,6 +36,7 @@ CASES = {
     "gross_margin_by_category": reports.GROSS_MARGIN_BY_CATEGORY_SQL,
     "product_pairs_in_orders": reports.PRODUCT_PAIRS_IN_ORDERS_SQL,
     "dormant_customers": reports.DORMANT_CUSTOMERS_SQL,
+    "customer_segments": reports.CUSTOMER_SEGMENTS_SQL,
     "heavy_hitter_products": approx.HEAVY_HITTER_PRODUCTS_SQL,
     "customer_identity_groups": customers.CUSTOMER_IDENTITY_GROUPS_SQL,
     "merge_customer_deliveries": customers.MERGE_CUSTOMER_DELIVERIES_SQL,
