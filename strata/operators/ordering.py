@@ -30,12 +30,14 @@ def _sorted_with_ids(df: DataFrame, order: list[Column]) -> DataFrame:
 def add_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number all rows 1..N in ``order`` (a distributed ``row_number() OVER (ORDER BY ...)``).
 
-    ``order`` should make the order total (end with every column) for stable numbers.
+    ``order`` should make the order total (end with every column) for stable numbers. The input is
+    materialized once, so counting it and numbering it do not compute it twice.
     """
-    if df.count() <= single_task_row_limit(df.sparkSession):
+    staged = materialize(df)
+    if staged.count() <= single_task_row_limit(df.sparkSession):
         number = F.row_number().over(Window.orderBy(*order)).cast("long")
-        return df.select(number.alias(name), *[F.col(c) for c in df.columns])
-    tagged = _sorted_with_ids(df, order)
+        return staged.select(number.alias(name), *[F.col(c) for c in df.columns])
+    tagged = _sorted_with_ids(staged, order)
     parts = (tagged.select((F.shiftright(F.col("_rid"), _ROW_BITS)).alias("_pid"), "_rid")
              .groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")))
     # One row per partition: the running count before each partition is its offset.

@@ -15,6 +15,7 @@ from ..functions.text import match_key
 from ..operators.joins import left_join
 from ..operators.ordering import add_row_number
 from ..schemas import GOLD, column_names
+from ..session import materialize
 
 CUSTOMER_COLUMNS = column_names(GOLD["dim_customers"])
 PRODUCT_COLUMNS = column_names(GOLD["dim_products"])
@@ -85,9 +86,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 
 def build_all(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three gold tables from the six silver tables."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    """The three gold tables from the six silver tables.
+
+    The dimensions are materialized once: the fact and every report join them, and their keys
+    must be the same in each use.
+    """
+    customers = materialize(dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]))
+    products = materialize(dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
     return {"dim_customers": customers, "dim_products": products,
             "fact_sales": fact_sales(silver["crm_sales_details"], products, customers)}
 

@@ -22,6 +22,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str, schema: StructTy
     return reader.parquet(table_path(source_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's default parallelism when the input has fewer splits.
+
+    A large source delivered as one unsplittable file (a single Parquet row group) would otherwise
+    be processed by one task until the first shuffle. Inputs that already arrive in many splits
+    are left as they are, so this costs nothing at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+# Tables whose row counts grow with the business; the others are small lookups.
+LARGE_TABLES = ("crm_sales_details",)
+
+
 def read_bronze(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All six bronze tables of a source folder."""
-    return {name: read_table(spark, source_dir, name) for name in BRONZE}
+    """All six bronze tables of a source folder, the large ones spread over all cores."""
+    tables = {name: read_table(spark, source_dir, name) for name in BRONZE}
+    return {name: spread(df) if name in LARGE_TABLES else df for name, df in tables.items()}
