@@ -49,13 +49,22 @@ def data_lines(lines: DataFrame, kind: str) -> DataFrame:
             .where(F.col("_text") != ""))
 
 
+def _once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add ``columns`` through a generator, which the optimizer does not inline into later filters.
+
+    Without it a filter on a derived column is pushed below its projection with the expression
+    substituted, so an expensive parse would run once per reference instead of once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def parse_lines(lines: DataFrame, kind: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Parse the landed lines of one extract kind by position into ``schema``.
 
     Returns ``(rows, rejects)``: rows carry ``file_name``, ``line_no`` and the schema's columns;
     rejects carry ``file_name``, ``line_no``, ``line`` and ``reason``.
     """
-    body = data_lines(lines, kind).withColumn("_fields", F.split(F.col("_text"), ",", -1))
+    body = _once(data_lines(lines, kind), F.split(F.col("_text"), ",", -1).alias("_fields"))
     width = len(schema.fields)
     values, problems = [], []
     for i, field in enumerate(schema.fields):
@@ -67,7 +76,7 @@ def parse_lines(lines: DataFrame, kind: str, schema: StructType) -> tuple[DataFr
     n_fields = F.size(F.col("_fields"))
     reason = F.when(n_fields != width, F.format_string(f"expected {width} fields, found %d", n_fields))
     reason = F.coalesce(reason, *problems) if problems else reason
-    parsed = body.select("file_name", "line_no", "line", reason.alias("_reason"), *values)
+    parsed = _once(body.select("file_name", "line_no", "line", "_fields"), reason.alias("_reason"), *values)
     rows = parsed.where(F.col("_reason").isNull()).select("file_name", "line_no", *[f.name for f in schema.fields])
     rejects = parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
