@@ -63,9 +63,14 @@ class Run:
 # Bronze from landed extracts ------------------------------------------------------------------
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed sales extract lines parsed by position into typed rows (invalid lines left out)."""
-    rows, _ = parse_lines(Run(spark, source_dir).landed_lines(), SOURCE_FILES["crm_sales_details"],
-                          BRONZE["crm_sales_details"])
+    """Landed sales extract lines parsed by position into typed rows, with file name and line number.
+
+    Lines that do not parse are set aside in bronze ``sales_details_scan_rejects`` with their file
+    name, line number, text and reason.
+    """
+    run = Run(spark, source_dir)
+    rows, rejects = parse_lines(run.landed_lines(), SOURCE_FILES["crm_sales_details"], BRONZE["crm_sales_details"])
+    run.landing_warehouse().replace("bronze", "sales_details_scan_rejects", rejects)
     return rows
 
 

@@ -8,6 +8,7 @@ bronze (``raw``).
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -204,15 +205,18 @@ def suite_results(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], go
     }
 
 
-def summarize(results: dict[str, DataFrame]) -> DataFrame:
+def summarize(results: dict[str, DataFrame], parallel_checks: int = 4) -> DataFrame:
     """One row per check: name, kind, result size and pass or fail (NULL for profiles).
 
-    Each check's rows are counted where they lie; only the nineteen counts reach the driver.
+    Each check's rows are counted where they lie; only the nineteen counts reach the driver. The
+    checks are independent, so their jobs are submitted together and share the cluster.
     """
     spark = next(iter(results.values())).sparkSession
+    with ThreadPoolExecutor(max_workers=parallel_checks) as pool:
+        counts = dict(zip(SUITE, pool.map(lambda name: results[name].count(), SUITE)))
     rows = []
     for name in SUITE:
-        n = results[name].count()
+        n = counts[name]
         kind = "profile" if name.startswith("profile_") else "check"
         rows.append((name, kind, n, None if kind == "profile" else n == 0))
     return spark.createDataFrame(rows, "check_name string, kind string, result_rows bigint, passed boolean")

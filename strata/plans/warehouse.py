@@ -10,6 +10,7 @@ failure, leaving later tables untouched.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,8 @@ _KNOWN_SCHEMAS = {**{("bronze", t): s for t, s in BRONZE.items()},
                   **{("silver", t): s for t, s in SILVER.items()},
                   **{("gold", t): s for t, s in GOLD.items()}}
 
+log = logging.getLogger(__name__)
+
 AUDIT_SCHEMA = "layer string, table_name string, status string, row_count bigint, seconds double, error string"
 
 
@@ -194,6 +197,10 @@ class _audited:
                 self.audit.append((self.layer, self.table, "ok", self.entry.get("rows"), seconds, None))
             else:
                 self.audit.append((self.layer, self.table, "failed", None, seconds, str(exc)[:2000]))
+        if exc is not None:
+            log.error("loading %s.%s failed after %.1f s: %s", self.layer, self.table, seconds, exc)
+        else:
+            log.info("loaded %s.%s: %s rows in %.1f s", self.layer, self.table, self.entry.get("rows"), seconds)
         return False
 
 
