@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .joins import left_join
 
 
@@ -24,9 +25,11 @@ def cooccurring_pairs(df: DataFrame, basket: str, item: str, block_size: int = 2
     items = df.select(F.col(basket).alias("_b"), F.col(item).alias("_i")).distinct()
     sizes = items.groupBy(F.col("_b").alias("_bs")).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
-    tagged = (left_join(items, sizes, F.col("_b"), F.col("_bs"))
-              .withColumn("_nb", blocks)
-              .withColumn("_blk", F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int")))
+    # Materialized once: both sides of the block self-join read it.
+    tagged = materialize(left_join(items, sizes, F.col("_b"), F.col("_bs"))
+                         .withColumn("_nb", blocks)
+                         .withColumn("_blk", F.pmod(F.xxhash64("_i"), F.col("_nb")).cast("int"))
+                         .select("_b", "_i", "_nb", "_blk"))
     # Left copies: an item of block i meets blocks j >= i; right copies: an item of block j meets i <= j.
     left = tagged.select("_b", F.col("_i").alias("_x"), F.col("_blk").alias("_ci"),
                          F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_cj"))
