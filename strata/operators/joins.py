@@ -35,11 +35,13 @@ def hot_keys(df: DataFrame, key: Column, hot_share: float = 0.01, sample_fractio
 
 def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, *,
               broadcast_limit: int | None = None, hot_share: float = 0.01,
-              salt_buckets: int = 32) -> DataFrame:
+              salt_buckets: int = 32, hot_source: DataFrame | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; a NULL key never matches.
 
     The two sides must not share column names. Every left row is kept; several matches give
-    several rows.
+    several rows. ``hot_source`` is the table sampled for hot keys when the join shuffles (by
+    default ``left``); pass the base table when ``left`` is itself an expensive join result and
+    ``left_key`` can be evaluated on that table.
     """
     spark = left.sparkSession
     limit = broadcast_row_limit(spark) if broadcast_limit is None else broadcast_limit
@@ -49,7 +51,7 @@ def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Co
         joined = lhs.join(F.broadcast(rhs), lhs[_LK] == rhs[_RK], "left")
         return joined.drop(_LK, _RK)
 
-    hot = hot_keys(lhs, F.col(_LK), hot_share)
+    hot = hot_keys(hot_source, left_key, hot_share) if hot_source is not None else hot_keys(lhs, F.col(_LK), hot_share)
     spread = F.col(_LK).isNull()
     if hot:
         spread = spread | F.col(_LK).isin(hot)

@@ -73,7 +73,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     prod = products.select(F.col("product_key"), F.col("product_number").alias("_p_number"))
     cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_c_id"))
     joined = left_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"))
-    joined = left_join(joined, cust, F.col("sls_cust_id"), F.col("_c_id"))
+    # Hot customers are sampled from the sales lines, not from the product join's output.
+    joined = left_join(joined, cust, F.col("sls_cust_id"), F.col("_c_id"), hot_source=sales)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

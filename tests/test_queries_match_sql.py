@@ -76,3 +76,35 @@ def test_query_equals_statement(spark, source, name):
     got = _norm(getattr(jobs, name)(spark, folder).collect())
     want = _norm(con.execute(CASES[name].replace("{as_of}", "2025-01-01 00:00:00")).fetchall())
     assert got == want
+
+
+SCALE_PATH_CASES = ["gold_dim_customers", "gold_dim_products", "gold_fact_sales", "silver_crm_prd_info",
+                    "sales_by_year_category_country", "sales_by_country_gender", "product_pairs_in_orders",
+                    "customer_identity_groups", "check_fact_orphans", "top_products_by_revenue"]
+
+
+@pytest.fixture()
+def scale_paths(spark):
+    """Force the paths meant for large tables: no broadcast, no single-task window."""
+    keys = {"spark.strata.broadcast.maxRows": "0", "spark.strata.singleTask.maxRows": "0",
+            "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", SCALE_PATH_CASES)
+def test_scale_paths_equal_statement(spark, data_dir, scale_paths, name):
+    folder = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    got = _norm(getattr(jobs, name)(spark, folder).collect())
+    want = _norm(con.execute(CASES[name].replace("{as_of}", "2025-01-01 00:00:00")).fetchall())
+    assert got == want
