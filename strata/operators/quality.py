@@ -62,3 +62,8 @@ def unmatched(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: Column)
     """
     keys = lookup.select(lookup_key.alias("_uk")).where(F.col("_uk").isNotNull()).distinct()
     return df.withColumn("_k", key).join(keys, F.col("_k") == F.col("_uk"), "left_anti").drop("_k")
+
+
+def sorted_report(df: DataFrame, *columns: str) -> DataFrame:
+    """A check result presented sorted ascending by ``columns``, NULL first, strings by bytes."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns])

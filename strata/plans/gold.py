@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import prefer_master
+from ..functions.cleansing import prefer_master_source
 from ..functions.text import match_key
 from ..operators.joins import left_join
 from ..operators.ordering import add_row_number
@@ -21,17 +21,75 @@ CUSTOMER_COLUMNS = column_names(GOLD["dim_customers"])
 PRODUCT_COLUMNS = column_names(GOLD["dim_products"])
 FACT_COLUMNS = column_names(GOLD["fact_sales"])
 
+# Source column -> business name, in output order.
+PRODUCT_NAMES = {"prd_id": "product_id", "prd_key": "product_number", "prd_nm": "product_name",
+                 "cat_id": "category_id", "cat": "category", "subcat": "subcategory",
+                 "maintenance": "maintenance_required", "prd_cost": "cost", "prd_line": "product_line",
+                 "prd_start_dt": "start_date"}
+FACT_NAMES = {"sls_ord_num": "order_number", "product_key": "product_key", "customer_key": "customer_key",
+              "sls_order_dt": "order_date", "sls_ship_dt": "shipping_date", "sls_due_dt": "due_date",
+              "sls_sales": "sales_amount", "sls_quantity": "quantity", "sls_price": "price"}
+
 
 def _ascending(columns: list[str]):
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers enriched with ERP birth date, gender and country, keyed 1..N by id."""
+def join_customer_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Customers with the ERP birth date and gender of every demographics row of their number."""
     demo = demographics.select(F.col("cid").alias("_a_cid"), "bdate", "gen")
+    return left_join(customers, demo, match_key("cst_key"), match_key("_a_cid"))
+
+
+def join_customer_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customers with the country of every location row of their number."""
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
-    enriched = left_join(customers, demo, match_key("cst_key"), match_key("_a_cid"))
-    enriched = left_join(enriched, loc, match_key("cst_key"), match_key("_l_cid"))
+    return left_join(customers, loc, match_key("cst_key"), match_key("_l_cid"))
+
+
+def join_product_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Products with category, subcategory and maintenance flag; no match leaves them NULL."""
+    cats = categories.select(F.col("id").alias("_g_id"), "cat", "subcat", "maintenance")
+    return left_join(products, cats, match_key("cat_id"), match_key("_g_id"))
+
+
+def current_versions(products: DataFrame) -> DataFrame:
+    """Product versions still open: no derived end date."""
+    return products.where(F.col("prd_end_dt").isNull())
+
+
+def business_projection(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Pick columns and give them business names (``{old: new}``, in output order)."""
+    return df.select(*[F.col(old).alias(new) for old, new in names.items()])
+
+
+def customer_surrogate_key(rows: DataFrame) -> DataFrame:
+    """Number customer rows 1..N by id, then the other columns (a total order)."""
+    return add_row_number(rows, _ascending(CUSTOMER_COLUMNS[1:]), "customer_key")
+
+
+def product_surrogate_key(rows: DataFrame) -> DataFrame:
+    """Number product rows 1..N by start date, product number, id, then the other columns."""
+    order = ["start_date", "product_number", "product_id", "product_name", "category_id", "category",
+             "subcategory", "maintenance_required", "cost", "product_line"]
+    return add_row_number(rows, _ascending(order), "product_key")
+
+
+def lookup_product_key(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales lines with the key of every current product version of their product number."""
+    prod = products.select(F.col("product_key"), F.col("product_number").alias("_p_number"))
+    return left_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"))
+
+
+def lookup_customer_key(sales: DataFrame, customers: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
+    """Sales lines with the key of their customer; unmatched lines keep a NULL key."""
+    cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_c_id"))
+    return left_join(sales, cust, F.col("sls_cust_id"), F.col("_c_id"), hot_source=hot_source)
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers enriched with ERP birth date, gender and country, keyed 1..N by id."""
+    enriched = join_customer_location(join_customer_demographics(customers, demographics), locations)
     rows = enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -39,51 +97,25 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_lastname").alias("last_name"),
         F.col("cntry").alias("country"),
         F.col("cst_marital_status").alias("marital_status"),
-        prefer_master("cst_gndr", "gen").alias("gender"),
+        prefer_master_source("cst_gndr", "gen").alias("gender"),
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"))
-    keyed = add_row_number(rows, _ascending(CUSTOMER_COLUMNS[1:]), "customer_key")
-    return keyed.select(*CUSTOMER_COLUMNS)
+    return customer_surrogate_key(rows).select(*CUSTOMER_COLUMNS)
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category, keyed 1..N by start date and number."""
-    current = products.where(F.col("prd_end_dt").isNull())
-    cats = categories.select(F.col("id").alias("_g_id"), "cat", "subcat", "maintenance")
-    enriched = left_join(current, cats, match_key("cat_id"), match_key("_g_id"))
-    rows = enriched.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance").alias("maintenance_required"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"))
-    order = ["start_date", "product_number", "product_id", "product_name", "category_id", "category",
-             "subcategory", "maintenance_required", "cost", "product_line"]
-    keyed = add_row_number(rows, _ascending(order), "product_key")
-    return keyed.select(*PRODUCT_COLUMNS)
+    enriched = join_product_category(current_versions(products), categories)
+    rows = business_projection(enriched, PRODUCT_NAMES)
+    return product_surrogate_key(rows).select(*PRODUCT_COLUMNS)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per cleaned sales line with the keys of its current product and its customer."""
-    prod = products.select(F.col("product_key"), F.col("product_number").alias("_p_number"))
-    cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_c_id"))
-    joined = left_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"))
+    joined = lookup_product_key(sales, products)
     # Hot customers are sampled from the sales lines, not from the product join's output.
-    joined = left_join(joined, cust, F.col("sls_cust_id"), F.col("_c_id"), hot_source=sales)
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+    joined = lookup_customer_key(joined, customers, hot_source=sales)
+    return business_projection(joined, FACT_NAMES)
 
 
 def build_all(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:

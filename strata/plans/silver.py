@@ -11,28 +11,51 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.amounts import repaired_price, repaired_sales
-from ..functions.codes import (CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE, decode,
-                               normalize_country)
-from ..functions.dates import parse_yyyymmdd
-from ..functions.text import match_key, strip_prefix_ci, trim_spaces
+from ..functions.cleansing import (decode_crm_gender, decode_erp_gender, decode_marital_status,
+                                   decode_product_line, default_missing_cost, extract_category_id,
+                                   extract_product_number, null_future_dates, parse_int_dates,
+                                   repair_sales_amount, repair_unit_price, strip_key_prefix,
+                                   strip_key_separators, trim_names, truncate_to_date)
+from ..functions.codes import normalize_country
+from ..functions.text import match_key
 from ..operators.dedup import latest_per_key
 from ..operators.ordering import next_in_group
 
 
 def load_time(as_of: _dt.datetime) -> Column:
+    """The run's load time, stamped on every silver row as ``dwh_create_date``."""
     return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
 
 
+def load_timestamp(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """``df`` with the load time appended as ``dwh_create_date``."""
+    return df.select("*", load_time(as_of))
+
+
+def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
+    """Rows that have a key."""
+    return df.where(F.col(key).isNotNull())
+
+
+def derive_end_dates(products: DataFrame) -> DataFrame:
+    """Bronze product versions with ``_next_start``: the start date of the next version of the same
+    raw key (compared upper-cased, trailing spaces ignored), ordered by raw start, id and the other
+    columns. The source's own end date is ignored.
+    """
+    order = [F.col(c).asc_nulls_first() for c in
+             ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]]
+    return next_in_group(products, match_key("prd_key"), order, truncate_to_date("prd_start_dt"), "_next_start")
+
+
 def crm_cust_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Customers: drop rows without id, keep each id's newest record, trim names, decode codes."""
-    latest = latest_per_key(bronze.where(F.col("cst_id").isNotNull()), "cst_id", "cst_create_date")
+    latest = latest_per_key(drop_null_keys(bronze, "cst_id"), "cst_id", "cst_create_date")
     return latest.select(
         "cst_id", "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        decode("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode("cst_gndr", CRM_GENDER).alias("cst_gndr"),
+        trim_names("cst_firstname").alias("cst_firstname"),
+        trim_names("cst_lastname").alias("cst_lastname"),
+        decode_marital_status("cst_marital_status").alias("cst_marital_status"),
+        decode_crm_gender("cst_gndr").alias("cst_gndr"),
         "cst_create_date",
         load_time(as_of))
 
@@ -44,18 +67,15 @@ def crm_prd_info(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     grouped by the full raw key before it is shortened, so products filed under two category
     prefixes keep separate histories.
     """
-    order = [F.col(c).asc_nulls_first() for c in
-             ["prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]]
-    with_next = next_in_group(bronze, match_key("prd_key"), order,
-                              F.col("prd_start_dt").cast("date"), "_next_start")
+    with_next = derive_end_dates(bronze)
     return with_next.select(
         "prd_id",
-        F.translate(F.substring("prd_key", 1, 5), "-", "_").alias("cat_id"),
-        F.when(F.col("prd_key").isNotNull(), F.expr("substring(prd_key, 7)")).alias("prd_key"),
+        extract_category_id("prd_key").alias("cat_id"),
+        extract_product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        decode("prd_line", PRODUCT_LINE).alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        default_missing_cost("prd_cost").alias("prd_cost"),
+        decode_product_line("prd_line").alias("prd_line"),
+        truncate_to_date("prd_start_dt").alias("prd_start_dt"),
         F.date_sub(F.col("_next_start"), 1).alias("prd_end_dt"),
         load_time(as_of))
 
@@ -65,29 +85,28 @@ def crm_sales_details(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     return bronze.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
-        parse_yyyymmdd("sls_order_dt").alias("sls_order_dt"),
-        parse_yyyymmdd("sls_ship_dt").alias("sls_ship_dt"),
-        parse_yyyymmdd("sls_due_dt").alias("sls_due_dt"),
-        repaired_sales(s, q, p).alias("sls_sales"),
+        parse_int_dates("sls_order_dt").alias("sls_order_dt"),
+        parse_int_dates("sls_ship_dt").alias("sls_ship_dt"),
+        parse_int_dates("sls_due_dt").alias("sls_due_dt"),
+        repair_sales_amount(s, q, p).alias("sls_sales"),
         F.col(q).alias("sls_quantity"),
-        repaired_price(s, q, p).alias("sls_price"),
+        repair_unit_price(s, q, p).alias("sls_price"),
         load_time(as_of))
 
 
 def erp_cust_az12(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Demographics: strip one NAS id prefix, drop future birth dates, normalise gender."""
-    today = F.lit(as_of.date())
     return bronze.select(
-        strip_prefix_ci("cid", "NAS").alias("cid"),
-        F.when(F.col("bdate") <= today, F.col("bdate")).alias("bdate"),
-        decode("gen", ERP_GENDER).alias("gen"),
+        strip_key_prefix("cid").alias("cid"),
+        null_future_dates("bdate", as_of).alias("bdate"),
+        decode_erp_gender("gen").alias("gen"),
         load_time(as_of))
 
 
 def erp_loc_a101(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Locations: remove hyphens from ids, map country codes and blanks to names."""
     return bronze.select(
-        F.translate("cid", "-", "").alias("cid"),
+        strip_key_separators("cid").alias("cid"),
         normalize_country("cntry").alias("cntry"),
         load_time(as_of))
 

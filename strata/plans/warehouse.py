@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import BRONZE, GOLD, GOLD_ORDER, SILVER, SOURCE_FILES, TABLE_ORDER
 from ..sources.landing import parse_lines
+from ..session import path_exists
 from . import gold, silver
 
 _KNOWN_SCHEMAS = {**{("bronze", t): s for t, s in BRONZE.items()},
@@ -59,6 +60,33 @@ class Warehouse:
         for layer in ("bronze", "silver", "gold"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
+    def create_layer_tables(self, reset: bool = False) -> DataFrame:
+        """Create the layer databases and the twelve typed bronze and silver tables.
+
+        Existing tables are kept unless ``reset``, which replaces each with an empty table of its
+        schema. Returns one row per table: layer, table_name and column count.
+        """
+        self.create_layers()
+        rows = []
+        for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
+            for table in TABLE_ORDER:
+                schema = schemas[table]
+                if reset or not path_exists(self.spark, self.path(layer, table)):
+                    self.full_refresh(layer, table, self.spark.createDataFrame([], schema))
+                elif self.register:
+                    self.publish(layer, table, schema)
+                rows.append((layer, table, len(schema.fields)))
+        return self.spark.createDataFrame(rows, "layer string, table_name string, column_count int")
+
+    def full_refresh(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Empty a table and fill it with ``df``; a rerun adds no duplicates."""
+        stored, _ = self.replace(layer, table, df)
+        return stored
+
+    def publish_view(self, name: str, df: DataFrame) -> None:
+        """Replace a named view that users query with SQL (for the lifetime of the session)."""
+        df.createOrReplaceTempView(name)
+
     def publish(self, layer: str, table: str, schema=None) -> None:
         """Name a stored table ``<layer>.<table>`` in the catalog, pointing at its files.
 

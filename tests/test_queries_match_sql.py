@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from strata import jobs
+from strata import jobs, operator_jobs
 from strata.plans import approx, checks, customers, gold, reports, silver, warehouse
 from strata.schemas import BRONZE
 from strata.sources.landing import landed_rows_sql
@@ -53,6 +53,7 @@ CASES = {
     "run_quality_checks": checks.RUN_QUALITY_CHECKS_SQL,
     **checks.CHECKS_SQL,
     **warehouse.LOADS_SQL,
+    **operator_jobs.OPERATOR_SQL,
 }
 
 
@@ -73,7 +74,8 @@ def source(request, data_dir):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_equals_statement(spark, source, name):
     folder, con = source
-    got = _norm(getattr(jobs, name)(spark, folder).collect())
+    job = getattr(jobs, name, None) or getattr(operator_jobs, name)
+    got = _norm(job(spark, folder).collect())
     want = _norm(con.execute(CASES[name].replace("{as_of}", "2025-01-01 00:00:00")).fetchall())
     assert got == want
 
