@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import BRONZE, GOLD, GOLD_ORDER, SILVER, SOURCE_FILES, TABLE_ORDER
+from ..sources.csv_files import read_csv_extract
 from ..sources.landing import parse_lines
 from ..session import path_exists
 from . import gold, silver
@@ -121,6 +122,25 @@ class Warehouse:
         stored, n_loaded = self.replace("bronze", table, rows.drop("file_name", "line_no"))
         return stored, n_loaded, n_rejected
 
+    def load_bronze_files(self, source_folder: str, mode: str = "FAILFAST",
+                          audit: list | None = None) -> DataFrame:
+        """Load the six bronze tables straight from delivered CSV files, in the fixed order.
+
+        Each table reads every file named like its extract (matched ignoring case) anywhere under
+        ``source_folder``, for example ``source_crm/cust_info.csv``. With ``FAILFAST`` the first
+        value that does not convert fails the load and later tables stay untouched.
+        Returns (table_name, rows_loaded).
+        """
+        report = []
+        for table in TABLE_ORDER:
+            with _audited(audit, "bronze", table) as entry:
+                pattern = "".join(f"[{ch.lower()}{ch.upper()}]" if ch.isalpha() else ch for ch in SOURCE_FILES[table])
+                df = read_csv_extract(self.spark, f"{source_folder.rstrip('/')}/**/{pattern}", BRONZE[table], mode)
+                _, n = self.replace("bronze", table, df)
+                entry["rows"] = n
+            report.append((table, n))
+        return self.spark.createDataFrame(report, "table_name string, rows_loaded bigint")
+
     def load_bronze(self, lines: DataFrame, audit: list | None = None) -> DataFrame:
         """Load the six extract kinds in order; returns (table_name, rows_loaded, rows_rejected)."""
         report = []
