@@ -43,13 +43,25 @@ def build_session(app_name: str = "strata", master: str | None = None,
     return builder.getOrCreate()
 
 
+_process_as_of = None
+
+
+def set_default_as_of(as_of) -> None:
+    """Fix the clock of every run in this process that names none (for reruns and backfills)."""
+    global _process_as_of
+    _process_as_of = as_of
+
+
 def resolve_as_of(spark: SparkSession, as_of=None) -> _dt.datetime:
-    """The run's clock: an explicit value, else the session's ``spark.strata.as_of``, else now.
+    """The run's clock: an explicit value, else the session's ``spark.strata.as_of``, else the
+    process default (``set_default_as_of``), else now.
 
     One value is fixed per run so every table of a load carries the same load time.
     """
     if as_of is None:
         as_of = spark.conf.get(AS_OF_CONF, None)
+    if as_of is None:
+        as_of = _process_as_of
     if as_of is None:
         return _dt.datetime.now().replace(microsecond=0)
     if isinstance(as_of, _dt.datetime):
