@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .plans import approx, checks, customers, gold, reports, silver
 from .plans.warehouse import Warehouse
 from .schemas import BRONZE, SOURCE_FILES
-from .session import resolve_as_of, warehouse_root
+from .session import materialize, resolve_as_of, warehouse_root
 from .sources.landing import parse_lines, union_all
 from .sources.tables import read_bronze, read_table
 from .streaming import customer_upserts, daily_totals, sales_ingest
@@ -45,9 +45,10 @@ class Run:
         return self._silver
 
     @property
-    def gold(self) -> dict[str, DataFrame]:
+    def gold(self) -> "_Gold":
+        """Gold tables, each built (and its dimensions materialized) only when first used."""
         if self._gold is None:
-            self._gold = gold.build_all(self.silver)
+            self._gold = _Gold(self)
         return self._gold
 
     def landed_lines(self) -> DataFrame:
@@ -60,6 +61,28 @@ class Run:
         return Warehouse(self.spark, warehouse_root(self.spark, self.source_dir) + "-landing")
 
 
+class _Gold:
+    """Gold tables of one run, built on first access."""
+
+    def __init__(self, run: Run):
+        self.run = run
+        self.tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            s = self.run.silver
+            if name == "dim_customers":
+                built = materialize(gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
+            elif name == "dim_products":
+                built = materialize(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+            elif name == "fact_sales":
+                built = gold.fact_sales(s["crm_sales_details"], self["dim_products"], self["dim_customers"])
+            else:
+                raise KeyError(name)
+            self.tables[name] = built
+        return self.tables[name]
+
+
 # Bronze from landed extracts ------------------------------------------------------------------
 
 def csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,6 +365,11 @@ dormant_customers = _customer_report(reports.dormant_customers, with_as_of=True)
 customer_segments = _customer_report(reports.customer_segments, with_as_of=True)
 
 
+def product_cost_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products counted per category and cost band."""
+    return reports.product_cost_ranges(Run(spark, source_dir).gold["dim_products"])
+
+
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM customer ids grouped transitively through shared customer numbers."""
     return customers.customer_identity_groups(Run(spark, source_dir).bronze["crm_cust_info"])

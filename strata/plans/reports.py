@@ -426,3 +426,34 @@ SELECT CASE WHEN coalesce(lifespan >= 12, FALSE) AND total_sales > 5000 THEN 'VI
             WHEN coalesce(lifespan >= 12, FALSE) THEN 'Regular' ELSE 'New' END AS segment,
   count(*) AS customers, CAST(sum(total_sales) AS BIGINT) AS total_sales
 FROM a GROUP BY 1""")
+
+
+# Upper bounds of the cost bands, in currency units; costs at or above the last bound form the top band.
+COST_BANDS = [100, 500, 1000]
+
+
+def product_cost_ranges(dim_products: DataFrame, bounds: list[int] = COST_BANDS) -> DataFrame:
+    """Current products counted per category and cost band, to review the catalogue's prices.
+
+    Bands are labelled 'below 100', '100-500', '500-1000' and '1000 and above' for the default
+    bounds; a NULL cost is its own band.
+    """
+    cost = F.col("cost")
+    band = F.when(cost.isNull(), F.lit(None).cast("string"))
+    low = None
+    for high in bounds:
+        label = f"below {high}" if low is None else f"{low}-{high}"
+        band = band.when(cost < high, F.lit(label))
+        low = high
+    band = band.otherwise(F.lit(f"{low} and above"))
+    return (dim_products.groupBy("category", band.alias("cost_band"))
+            .agg(F.count(F.lit(1)).alias("products"), F.avg("cost").alias("avg_cost")))
+
+
+PRODUCT_COST_RANGES_SQL = _with_gold("""
+r AS (SELECT category,
+        CASE WHEN cost IS NULL THEN NULL WHEN cost < 100 THEN 'below 100' WHEN cost < 500 THEN '100-500'
+             WHEN cost < 1000 THEN '500-1000' ELSE '1000 and above' END AS cost_band,
+        count(*) AS products, avg(cost) AS avg_cost
+      FROM gold_dim_products GROUP BY 1, 2)
+SELECT * FROM r""")

@@ -37,10 +37,14 @@ CASES = {
     "product_pairs_in_orders": reports.PRODUCT_PAIRS_IN_ORDERS_SQL,
     "dormant_customers": reports.DORMANT_CUSTOMERS_SQL,
     "customer_segments": reports.CUSTOMER_SEGMENTS_SQL,
+    "product_cost_ranges": reports.PRODUCT_COST_RANGES_SQL,
     "heavy_hitter_products": approx.HEAVY_HITTER_PRODUCTS_SQL,
     "customer_identity_groups": customers.CUSTOMER_IDENTITY_GROUPS_SQL,
     "merge_customer_deliveries": customers.MERGE_CUSTOMER_DELIVERIES_SQL,
     "csv_scan": SALES_LINES_SQL,
+    "stream_sales_extract_ingest": SALES_LINES_SQL,
+    "stream_customer_upserts": customers.MERGE_CUSTOMER_DELIVERIES_SQL,
+    "stream_daily_sales_totals": daily_totals.DAILY_SALES_TOTALS_SQL,
     "silver_crm_cust_info": silver.SILVER_CUSTOMERS_SQL,
     "silver_crm_prd_info": silver.SILVER_PRODUCTS_SQL,
     "silver_crm_sales_details": silver.SILVER_SALES_SQL,
