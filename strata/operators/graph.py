@@ -30,8 +30,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                             F.col("src"), F.col("_v"))
         offers = offered.select(F.col("dst").alias("vertex"), F.col("_l").alias("label"))
         merged = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of one's label.
-        parent = merged.select(F.col("vertex").alias("_pv"), F.col("label").alias("_pl"))
+        # Pointer jumping: adopt the (stored) label of one's label.
+        parent = labels.select(F.col("vertex").alias("_pv"), F.col("label").alias("_pl"))
         jumped = left_join(merged, parent, F.col("label"), F.col("_pv"))
         new_labels = materialize(jumped.select("vertex", F.least("label", F.coalesce("_pl", "label")).alias("label")))
         changed = (new_labels.join(labels.select(F.col("vertex").alias("_ov"), F.col("label").alias("_ol")),

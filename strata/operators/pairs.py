@@ -22,7 +22,8 @@ def cooccurring_pairs(df: DataFrame, basket: str, item: str, block_size: int = 2
 
     Repeated items within one basket count once; NULL baskets and items should be removed first.
     """
-    items = df.select(F.col(basket).alias("_b"), F.col(item).alias("_i")).distinct()
+    # Materialized once: the basket sizes, the join and the hot-key sample all read it.
+    items = materialize(df.select(F.col(basket).alias("_b"), F.col(item).alias("_i")).distinct())
     sizes = items.groupBy(F.col("_b").alias("_bs")).agg(F.count(F.lit(1)).alias("_n"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_size))).cast("int")
     # Materialized once: both sides of the block self-join read it.
