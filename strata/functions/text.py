@@ -23,8 +23,8 @@ def code_of(c) -> Column:
 def match_key(c) -> Column:
     """Join key of text ids: upper-cased, trailing spaces ignored, leading spaces kept.
 
-    The source database compares text without regard to case or trailing spaces, so the gold joins
-    and the fan-out checks compare these keys.
+    Ids are matched the way a case-insensitive database collation matches text (case and trailing
+    spaces do not count), so the gold joins and the fan-out checks compare these keys.
     """
     return F.upper(F.rtrim(col(c)))
 
