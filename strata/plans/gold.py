@@ -2,7 +2,7 @@
 
 Surrogate keys number the dimension rows 1..N in a fixed total order, so a rebuild of the same
 silver data gives the same keys. Lookups are plain left joins: repeated lookup keys multiply rows,
-as the source model does (``check_dimension_fanout`` reports them).
+by design (``check_dimension_fanout`` reports them).
 """
 
 from __future__ import annotations
