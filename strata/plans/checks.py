@@ -23,34 +23,42 @@ from ..schemas import GOLD, column_names
 
 
 def check_customer_id(customers: DataFrame) -> DataFrame:
+    """Customer ids that are NULL or held by several silver rows, with their row counts."""
     return duplicate_keys(customers, "cst_id")
 
 
 def check_customer_key_spaces(customers: DataFrame) -> DataFrame:
+    """Silver customer numbers that start with a space."""
     return leading_space_rows(customers, "cst_key").select("cst_key")
 
 
 def profile_marital_status(customers: DataFrame) -> DataFrame:
+    """Distinct marital status values of silver customers, for review."""
     return distinct_values(customers, "cst_marital_status")
 
 
 def check_product_id(products: DataFrame) -> DataFrame:
+    """Product version ids that are NULL or held by several silver rows, with their row counts."""
     return duplicate_keys(products, "prd_id")
 
 
 def check_product_name_spaces(products: DataFrame) -> DataFrame:
+    """Silver product names that start with a space."""
     return leading_space_rows(products, "prd_nm").select("prd_nm")
 
 
 def check_product_cost(products: DataFrame) -> DataFrame:
+    """Negative or missing silver product costs; zero passes."""
     return products.where((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()).select("prd_cost")
 
 
 def profile_product_line(products: DataFrame) -> DataFrame:
+    """Distinct product line names of silver products, for review."""
     return distinct_values(products, "prd_line")
 
 
 def check_product_date_order(products: DataFrame) -> DataFrame:
+    """Silver product versions whose derived end date falls before their start date."""
     return products.where(F.col("prd_end_dt") < F.col("prd_start_dt"))
 
 
@@ -72,6 +80,7 @@ def check_raw_sales_dates(bronze_sales: DataFrame) -> DataFrame:
 
 
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
+    """Silver sales lines ordered after their ship date or their due date."""
     return out_of_order(sales, "sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
@@ -89,26 +98,32 @@ def check_birthdate_range(demographics: DataFrame, as_of: _dt.datetime) -> DataF
 
 
 def profile_erp_gender(demographics: DataFrame) -> DataFrame:
+    """Distinct gender values of silver demographics, for review."""
     return distinct_values(demographics, "gen")
 
 
 def profile_country(locations: DataFrame) -> DataFrame:
+    """Distinct country values of silver locations, sorted by bytes, for review."""
     return distinct_values(locations, "cntry").orderBy(F.col("cntry").asc_nulls_first())
 
 
 def check_category_spaces(categories: DataFrame) -> DataFrame:
+    """Silver category rows whose category, subcategory or maintenance flag starts with a space."""
     return leading_space_rows(categories, "cat", "subcat", "maintenance")
 
 
 def profile_maintenance(categories: DataFrame) -> DataFrame:
+    """Distinct maintenance flags of the silver category lookup, for review."""
     return distinct_values(categories, "maintenance")
 
 
 def check_customer_key_unique(dim_customers: DataFrame) -> DataFrame:
+    """Surrogate keys held by several rows of the customer dimension."""
     return duplicate_keys(dim_customers, "customer_key", include_null=False)
 
 
 def check_product_key_unique(dim_products: DataFrame) -> DataFrame:
+    """Surrogate keys held by several rows of the product dimension."""
     return duplicate_keys(dim_products, "product_key", include_null=False)
 
 
