@@ -93,7 +93,7 @@ def check_sales_consistency(sales: DataFrame) -> DataFrame:
 
 def check_birthdate_range(demographics: DataFrame, as_of: _dt.datetime) -> DataFrame:
     b = F.col("bdate")
-    late = b > F.lit(as_of).cast("timestamp_ntz")
+    late = b > F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return distinct_values(demographics.where((b < F.lit(_dt.date(1924, 1, 1))) | late), "bdate")
 
 

@@ -24,7 +24,7 @@ from ..operators.ordering import next_in_group
 
 def load_time(as_of: _dt.datetime) -> Column:
     """The run's load time, stamped on every silver row as ``dwh_create_date``."""
-    return F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("dwh_create_date")
 
 
 def load_timestamp(df: DataFrame, as_of: _dt.datetime) -> DataFrame:

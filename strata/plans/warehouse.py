@@ -207,7 +207,7 @@ class Warehouse:
 
     def _store_audit(self, audit: list[tuple], as_of: _dt.datetime) -> None:
         rows = self.spark.createDataFrame(audit, AUDIT_SCHEMA).withColumn(
-            "as_of", F.lit(as_of).cast("timestamp_ntz"))
+            "as_of", F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
         rows.write.mode("append").parquet(f"{self.root}/audit/load_audit")
 
     def table_counts(self) -> DataFrame:
