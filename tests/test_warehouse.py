@@ -66,3 +66,16 @@ def test_published_tables_answer_sql(spark, scratch, lines):
     assert len(cols) == 30
     n = spark.sql("SELECT count(*) FROM gold.fact_sales f JOIN gold.dim_customers c USING (customer_key)").first()[0]
     assert n == wh.read("gold", "fact_sales").where("customer_key IS NOT NULL").count()
+
+
+def test_create_layer_tables_keeps_or_resets(spark, scratch, lines):
+    wh = Warehouse(spark, str(scratch / "wh_layers"))
+    created = {(r["layer"], r["table_name"]): r["column_count"] for r in wh.create_layer_tables().collect()}
+    assert len(created) == 12 and created[("silver", "crm_prd_info")] == 9
+    assert spark.table("bronze.crm_cust_info").count() == 0
+    wh.load_bronze(lines)
+    loaded = wh.read("bronze", "crm_cust_info").count()
+    wh.create_layer_tables()
+    assert wh.read("bronze", "crm_cust_info").count() == loaded > 0
+    wh.create_layer_tables(reset=True)
+    assert wh.read("bronze", "crm_cust_info").count() == 0
