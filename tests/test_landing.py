@@ -8,6 +8,7 @@ F_PRD = "landing/batch_00001/source_crm/prd_info.csv"
 
 
 def test_sales_lines(spark):
+    # Extract lines made up for the test, several deliberately malformed.
     lines = [
         (F_SALES, 1, "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"),
         (F_SALES, 2, "SO1,PK-1,7,20200101,20200105,20200110,50,2,25\r"),
@@ -38,6 +39,7 @@ def test_sales_lines(spark):
 
 
 def test_product_dates_read_as_midnight(spark):
+    # Made-up product lines: one real leap day, one impossible date, one short month field.
     lines = [(F_PRD, 2, "1,CA-TE-X,Tent,10,R ,2020-02-29,"), (F_PRD, 3, "2,CA-TE-X,Tent,10,R ,2021-02-29,"),
              (F_PRD, 4, "3,CA-TE-X,Tent,,  ,2020-1-01,")]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
