@@ -47,7 +47,7 @@ def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Co
     limit = broadcast_row_limit(spark) if broadcast_limit is None else broadcast_limit
     lhs = left.withColumn(_LK, left_key)
     rhs = right.withColumn(_RK, right_key).where(F.col(_RK).isNotNull())
-    if rhs.count() <= limit:
+    if limit > 0 and rhs.limit(limit + 1).count() <= limit:
         joined = lhs.join(F.broadcast(rhs), lhs[_LK] == rhs[_RK], "left")
         return joined.drop(_LK, _RK)
 
