@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup table. Each paragraph digest is adde
 cell keeps the count, the sum of digests and the sum of their check values. Subtracting two
 tables leaves the paragraphs that only one version has. A cell with a single one reveals it;
 taking it out of its other cells reveals more, until the table is empty. If it does not empty,
-both tables are built again at twice the size.
+both tables are built again four times as large.
 """
 
 from __future__ import annotations
@@ -82,12 +82,15 @@ class Tables:
             sign = self.count[cells]
             digests = self.digest[cells] * sign.view(np.uint64)
             single = (np.abs(sign) == 1) & (self.check[cells] * sign.view(np.uint64) == _check(digests))
-            picked = np.rec.fromarrays([self.owner[cells][single], digests[single], sign[single]], names="owner,digest,sign")
-            picked = np.unique(picked)
-            if not len(picked):
+            owners, digests, sign = self.owner[cells][single], digests[single], sign[single]
+            # Up to three cells may reveal the same digest; it counts once.
+            _, once = np.unique(digests ^ mixed(owners.astype(np.uint64)), return_index=True)
+            if not len(once):
                 break
-            found += np.bincount(picked.owner, minlength=len(found))
-            cells = np.unique(self.add(picked.owner, picked.digest, -picked.sign))
+            found += np.bincount(owners[once], minlength=len(found))
+            touched = np.zeros(len(self.count), bool)
+            touched[self.add(owners[once], digests[once], -sign[once])] = True
+            cells = np.flatnonzero(touched)
         left = (self.count != 0) | (self.digest != 0)
         return found, np.bincount(self.owner, left, minlength=len(found)) == 0
 
@@ -104,7 +107,7 @@ def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         total = np.array([len(left[k]) + len(right[k]) for k in open_])
         alike = (total - differing) / np.maximum(total + differing, 1)
         out[open_[done]] = np.where(total == 0, 1.0, alike)[done]
-        open_, size = open_[~done], size * 2
+        open_, size = open_[~done], size * 4
     return out
 
 

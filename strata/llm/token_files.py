@@ -27,7 +27,8 @@ from ..session import ensure_checkpoint_dir, materialize
 
 MAGIC = b"TOKFRAME"
 SEEK_ENTRY = np.dtype([("doc_id", "<i8"), ("known", "<u4"), ("size", "<u4"), ("tokens", "<u4"), ("crc32", "<u4")])
-REMEMBERED = 300_000  # words whose ids a Python worker keeps
+SLICE = 1024  # documents encoded at once
+REMEMBERED = 700_000  # words whose ids a Python worker keeps, about 150 MB
 # Python splits words at these four characters; tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -46,23 +47,26 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text, which costs less than a call each, and cut its ids at the spaces."""
+        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        places = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded.ids))
+        ends = np.searchsorted(places, np.cumsum([len(w) + 1 for w in words])) * 4
+        ids, begin = np.array(encoded.ids, "<u4").tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self._known[word] = ids[begin:end]
+            begin = end
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            if _SEPARATORS.search(text):
-                yield self._encode([text])[0]
-                continue
-            words = text.split()
-            new = list(set(words).difference(self._known))
-            if new:
-                if len(self._known) > REMEMBERED:
-                    self._known.clear()
-                    new = list(set(words))
-                self._known.update(zip(new, self._encode(new)))
-            yield b"".join(map(self._known.__getitem__, words))
+        split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = list(set().union(*filter(None, split)).difference(self._known))
+        for begin in range(0, len(new), 5000):
+            self._learn(new[begin:begin + 5000])
+        return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
+                else b"".join(map(self._known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
 @lru_cache(maxsize=2)
@@ -80,7 +84,7 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, definition: str, end_
     tokenizer, compressor = word_tokenizer(definition), zstandard.ZstdCompressor(level=1)
     end, table = np.array([end_id], "<u4").tobytes(), []
     with store.open_output_stream(f"{root}/{name}") as out:
-        for batch in batches:
+        for batch in (b.slice(k, SLICE) for b in batches for k in range(0, b.num_rows, SLICE)):
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts)):
                 ids += end
