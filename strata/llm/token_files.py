@@ -45,6 +45,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self.size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
