@@ -137,6 +137,20 @@ def scored_quality(docs: DataFrame, model: AttentionScorer | None) -> DataFrame:
             .mapInArrow(lambda b: _score(b, model), "doc_id long, score double"))
 
 
+def _accept(batches: Iterable[pa.RecordBatch], text: int, model: AttentionScorer, at_least: float) -> Iterator[pa.RecordBatch]:
+    for batch in (b.slice(k, SLICE) for b in batches for k in range(0, b.num_rows, SLICE)):
+        if batch.num_rows:
+            yield batch.filter(pa.array(model.forward(*passages([str(t or "") for t in batch.column(text).to_pylist()]))[0] >= at_least))
+
+
+def accepted_documents(docs: DataFrame, model: AttentionScorer | None, at_least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores ``at_least`` this; all without a model."""
+    if model is None:
+        return docs
+    text = docs.columns.index("text")
+    return docs.mapInArrow(lambda b: _accept(b, text, model, at_least), docs.schema)
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionScorer | None:
     """Learned from the labels of four fifths of the documents."""
     marks = labels.select(F.col("doc_id").alias("_id"), "quality").where(~held_out("_id", 5, 0))
