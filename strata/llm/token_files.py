@@ -28,7 +28,7 @@ from ..session import ensure_checkpoint_dir, materialize
 MAGIC = b"TOKFRAME"
 SEEK_ENTRY = np.dtype([("doc_id", "<i8"), ("known", "<u4"), ("size", "<u4"), ("tokens", "<u4"), ("crc32", "<u4")])
 SLICE = 1024  # documents encoded at once
-REMEMBERED = 700_000  # words whose ids a Python worker keeps, about 150 MB
+REMEMBERED = 1_000_000  # words whose ids a Python worker keeps, about 200 MB
 # Python splits words at these four characters; tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
