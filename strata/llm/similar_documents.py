@@ -6,9 +6,10 @@
    prefix trie; classes that agree on the first ``depth`` values of a tree are candidates.
    ``prefix_depth`` shortens the prefix until pairs at the asked similarity are found with the
    asked recall.
-3. Candidates are verified exactly, from the n-gram sets. A branch of the trie is cut into blocks
-   of bounded size, and each task compares two blocks by matrix products. It returns a row per
-   document (its number of links and the smallest id it is connected to), never a row per pair.
+3. Candidates are verified exactly, from the n-gram sets. Classes connected by shared branches form
+   a candidate group, which is cut into blocks of bounded size, and each task compares two blocks by
+   matrix products. It returns a row per document (its number of links and the smallest id it is
+   connected to), never a row per pair. Each pair is compared once, in however many trees it met.
 4. Connected components over those rows give the group of each document.
 """
 
@@ -95,12 +96,10 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
 
 
 def _compare(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Verified links of each cell: a pair of blocks of one branch of one tree."""
+    """Verified links of each cell: a pair of blocks of one candidate group."""
     for cell in consecutive_groups(batches, "cell"):
         ids = cell["doc_id"].to_numpy()
         blocks, copies = cell["block"].to_numpy(), cell["copies"].to_numpy()
-        tree = cell["tree"][0].as_py()
-        keys = np.array(cell["keys"].to_pylist())
         sets = [np.asarray(s.values) for s in cell["ngrams"]]
         size = np.array([len(s) for s in sets], np.float64)
         same = blocks[0] == blocks[-1] and (blocks == blocks[0]).all()
@@ -110,14 +109,10 @@ def _compare(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[p
         linked = both >= similarity * (size[left][:, None] + size[right][None, :] - both) - 1e-6
         if same:
             np.fill_diagonal(linked, False)
-        # A pair that also met in an earlier tree was counted there.
-        fresh = linked.copy()
-        for earlier in range(tree):
-            fresh &= keys[left, earlier][:, None] != keys[right, earlier][None, :]
         links = np.zeros(len(ids), np.int64)
-        links[left] += fresh @ copies[right]
+        links[left] += linked @ copies[right]
         if not same:
-            links[right] += fresh.T @ copies[left]
+            links[right] += linked.T @ copies[left]
         # The smallest id within reach, so that one edge a document keeps the cell connected.
         label = ids.copy()
         while True:
@@ -154,22 +149,21 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, words: int = 5,
                     (F.col("copy_key") == F.col("_k")) & (F.col("doc_id") == F.col("first_id")))
         .where(F.size("keys") > 0).select("doc_id", "copies", "keys").dropDuplicates(["doc_id"]))
     leaves = firsts.select("doc_id", F.posexplode("keys").alias("tree", "key"))
-    # Branches of several trees often hold the same documents; only the first tree's is compared.
-    branches = (leaves.groupBy("tree", "key")
-                .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"), F.min("doc_id").alias("least"))
-                .where("n > 1").groupBy("n", "members", "least").agg(F.min(F.struct("tree", "key")).alias("b"))
-                .select(F.col("b.tree").alias("_tree"), F.col("b.key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    placed = materialize(
-        leaves.join(branches, (F.col("tree") == F.col("_tree")) & (F.col("key") == F.col("_key")))
-        .select(F.col("doc_id").alias("_id"), "tree", "key", "blocks",
-                F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")))
-    ngrams = (source.join(placed.select("_id").distinct(), F.col("doc_id") == F.col("_id"), "left_semi")
+    branches = (leaves.groupBy("tree", "key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least")).where("n > 1")
+                .select(F.col("tree").alias("_tree"), F.col("key").alias("_key"), "least"))
+    met = materialize(leaves.join(branches, (F.col("tree") == F.col("_tree")) & (F.col("key") == F.col("_key")))
+                      .select(F.col("doc_id").alias("src"), F.col("least").alias("dst")).distinct())
+    candidates = materialize(connected_components(met.select(F.col("src").alias("vertex")), met))
+    sizes = candidates.groupBy(F.col("component").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    placed = (candidates.join(sizes, F.col("component") == F.col("_group"))
+              .select(F.col("vertex").alias("_id"), "component", "blocks", F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int").alias("block")))
+    ngrams = (source.join(candidates, F.col("doc_id") == F.col("vertex"), "left_semi")
               .dropDuplicates(["doc_id"]).mapInArrow(lambda b: _ngram_sets(b, words), "_doc long, ngrams array<long>"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    cells = (placed.select("_id", "tree", "key", "block", other)
-             .withColumn("cell", F.xxhash64("tree", "key", F.least("block", "other"), F.greatest("block", "other")))
-             .join(firsts, F.col("_id") == F.col("doc_id")).join(ngrams, F.col("_id") == F.col("_doc"))
-             .select("cell", "doc_id", "tree", "block", "copies", "keys", "ngrams"))
+    cells = (placed.select("_id", "component", "block", other)
+             .withColumn("cell", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")))
+             .join(firsts.select("doc_id", "copies"), F.col("_id") == F.col("doc_id")).join(ngrams, F.col("_id") == F.col("_doc"))
+             .select("cell", "doc_id", "block", "copies", "ngrams"))
     found = materialize(cells.repartition("cell").sortWithinPartitions("cell")
                         .mapInArrow(lambda b: _compare(b, similarity), "doc_id long, label long, links long"))
     groups = connected_components(found.select(F.col("doc_id").alias("vertex")),
