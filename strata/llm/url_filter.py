@@ -72,7 +72,7 @@ def path_templates(pages: DataFrame, many: int = 20, rare: float = 0.05, alike:
     ``bad`` is 1, 0 or null (not labelled). Below a node with more than ``many`` different segments,
     those with less than ``rare`` of its pages become ``*``. Siblings whose bad share lies within
     ``alike`` standard errors of their common share are merged. ``purity`` counts ``prior_pages``
-    pages of the overall bad share beside the template's labelled ones.
+    pages of the overall bad share beside the template's labelled ones; it is null without any.
     """
     forms = materialize(pages.groupBy("host", *LEVELS).agg(
         F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("labelled")))
@@ -102,7 +102,7 @@ def path_templates(pages: DataFrame, many: int = 20, rare: float = 0.05, alike:
                 .withColumn("branch", F.when(merged, F.col("family")).otherwise(F.col("template"))))
     branches = materialize(branches.select("host", "template", "branch", "bad", "labelled"))
     judged = branches.groupBy("host", "branch").agg(
-        ((F.sum("bad") + rate * prior_pages) / (F.sum("labelled") + prior_pages)).alias("purity"))
+        F.when(F.sum("labelled") > 0, (F.sum("bad") + rate * prior_pages) / (F.sum("labelled") + prior_pages)).alias("purity"))
     named = (branches.join(_prefixed(judged, ["host", "branch"]), _on(["host", "branch"]))
              .select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.col("branch"), "purity"))
     return (tree.join(named, _on(["host", "template"]))
