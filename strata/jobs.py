@@ -21,6 +21,7 @@ from .session import materialize, resolve_as_of, warehouse_root
 from .sources.landing import parse_lines, union_all
 from .sources.tables import read_bronze, read_table
 from .streaming import customer_upserts, daily_totals, sales_ingest
+from .streaming.common import table_stream_path
 
 
 class Run:
@@ -381,7 +382,7 @@ def stream_sales_extract_ingest(spark: SparkSession, source_dir: str) -> DataFra
     """Ingest landed sales lines as a stream into bronze, each valid line exactly once."""
     run = Run(spark, source_dir)
     root = run.landing_warehouse().root
-    return sales_ingest.run(spark, source_dir, "landed_lines*.parquet", root)
+    return sales_ingest.run(spark, table_stream_path(source_dir, "landed_lines"), None, root)
 
 
 def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,11 +390,11 @@ def stream_customer_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir)
     root = run.landing_warehouse().root
     return customer_upserts.run(spark, run.bronze["crm_cust_info"],
-                                source_dir, "landed_lines*.parquet", root)
+                                table_stream_path(source_dir, "landed_lines"), None, root)
 
 
 def stream_daily_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain daily sales totals as raw sales lines stream in, late lines included."""
     run = Run(spark, source_dir)
-    return daily_totals.run(spark, source_dir, "crm_sales_details*.parquet",
+    return daily_totals.run(spark, table_stream_path(source_dir, "crm_sales_details"), None,
                             run.warehouse().root, run.as_of)

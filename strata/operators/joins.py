@@ -1,10 +1,7 @@
-"""Left joins that stay balanced when one key holds a large share of the rows.
+"""Left joins whose rows without a key stay spread over the cluster.
 
-A lookup side is broadcast only after its row count has been checked against a limit. Beyond the
-limit the join shuffles, and keys that hold a large share of the driving side (found on a
-sample, so at most ``1 / hot_share`` of them) are salted: their driving rows spread over
-``salt_buckets`` partitions and their few lookup rows are copied to each. Rows with a NULL key
-can never match, so they are spread the same way instead of piling into one partition.
+Spark picks the kind of join, and adaptive execution broadcasts a side that turns out small and
+splits partitions that a frequent key makes large.
 """
 
 from __future__ import annotations
@@ -12,52 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import broadcast_row_limit
-
 _LK, _RK, _LS, _RS = "_join_lk", "_join_rk", "_join_ls", "_join_rs"
 
 
-def hot_keys(df: DataFrame, key: Column, hot_share: float = 0.01, sample_fraction: float = 0.02,
-             seed: int = 11) -> list:
-    """Key values that hold at least ``hot_share`` of a sample of ``df``.
-
-    One pass: a rollup yields per-key counts and the sample total; only the largest
-    ``1 / hot_share + 1`` counts are brought to the driver, since no more keys can qualify.
-    The sample only steers partitioning; every row is still joined.
-    """
-    sample = df.select(key.alias("k")).sample(fraction=sample_fraction, seed=seed)
-    counted = sample.rollup("k").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
-    limit = int(1 / hot_share) + 1
-    top = counted.orderBy(F.desc("n")).limit(limit + 1).collect()
-    total = next((r["n"] for r in top if r["g"] == 1), 0)
-    return [r["k"] for r in top if r["g"] == 0 and r["k"] is not None and total and r["n"] >= total * hot_share]
-
-
-def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, *,
-              broadcast_limit: int | None = None, hot_share: float = 0.01,
-              salt_buckets: int = 32, hot_source: DataFrame | None = None) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; a NULL key never matches.
 
     The two sides must not share column names. Every left row is kept; several matches give
-    several rows. ``hot_source`` is the table sampled for hot keys when the join shuffles (by
-    default ``left``); pass the base table when ``left`` is itself an expensive join result and
-    ``left_key`` can be evaluated on that table.
+    several rows. Rows with a NULL key would all meet in one partition, so they are dealt out by a
+    hash of the row, which a task that runs again repeats.
     """
-    spark = left.sparkSession
-    limit = broadcast_row_limit(spark) if broadcast_limit is None else broadcast_limit
-    lhs = left.withColumn(_LK, left_key)
-    rhs = right.withColumn(_RK, right_key).where(F.col(_RK).isNotNull())
-    if limit > 0 and rhs.limit(limit + 1).count() <= limit:
-        joined = lhs.join(F.broadcast(rhs), lhs[_LK] == rhs[_RK], "left")
-        return joined.drop(_LK, _RK)
-
-    hot = hot_keys(hot_source, left_key, hot_share) if hot_source is not None else hot_keys(lhs, F.col(_LK), hot_share)
-    spread = F.col(_LK).isNull()
-    if hot:
-        spread = spread | F.col(_LK).isin(hot)
-    lhs = lhs.withColumn(_LS, F.when(spread, (F.rand(7) * salt_buckets).cast("int")).otherwise(F.lit(0)))
-    copies = F.sequence(F.lit(0), F.lit(salt_buckets - 1)) if hot else F.array(F.lit(0))
-    rhs_hot = F.col(_RK).isin(hot) if hot else F.lit(False)
-    rhs = rhs.withColumn(_RS, F.explode(F.when(rhs_hot, copies).otherwise(F.array(F.lit(0)))))
-    cond = (lhs[_LK] == rhs[_RK]) & (lhs[_LS] == rhs[_RS])
-    return lhs.join(rhs, cond, "left").drop(_LK, _RK, _LS, _RS)
+    spread = F.when(F.col(_LK).isNull(), F.xxhash64(*[F.col(c) for c in left.columns])).otherwise(F.lit(0))
+    lhs = left.withColumn(_LK, left_key).withColumn(_LS, spread)
+    rhs = right.withColumn(_RK, right_key).where(F.col(_RK).isNotNull()).withColumn(_RS, F.lit(0).cast("long"))
+    return lhs.join(rhs, (lhs[_LK] == rhs[_RK]) & (lhs[_LS] == rhs[_RS]), "left").drop(_LK, _RK, _LS, _RS)

@@ -81,10 +81,10 @@ def lookup_product_key(sales: DataFrame, products: DataFrame) -> DataFrame:
     return left_join(sales, prod, match_key("sls_prd_key"), match_key("_p_number"))
 
 
-def lookup_customer_key(sales: DataFrame, customers: DataFrame, hot_source: DataFrame | None = None) -> DataFrame:
+def lookup_customer_key(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales lines with the key of their customer; unmatched lines keep a NULL key."""
     cust = customers.select(F.col("customer_key"), F.col("customer_id").alias("_c_id"))
-    return left_join(sales, cust, F.col("sls_cust_id"), F.col("_c_id"), hot_source=hot_source)
+    return left_join(sales, cust, F.col("sls_cust_id"), F.col("_c_id"))
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -113,8 +113,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per cleaned sales line with the keys of its current product and its customer."""
     joined = lookup_product_key(sales, products)
-    # Hot customers are sampled from the sales lines, not from the product join's output.
-    joined = lookup_customer_key(joined, customers, hot_source=sales)
+    joined = lookup_customer_key(joined, customers)
     return business_projection(joined, FACT_NAMES)
 
 

@@ -1,9 +1,10 @@
 """The warehouse: bronze, silver and gold tables stored as Parquet under one root folder.
 
-Each layer is a database in the session catalog and each table an external Parquet table at
-``<root>/<layer>/<table>``, so users query it with SQL. A load replaces a table whole (Spark's
-overwrite with job commit), so rerunning a load, or restarting one that stopped part-way, leaves
-no leftover or doubled rows. Layer jobs run their tables in a fixed order and stop at the first
+Each table is stored as Parquet at
+``<root>/<layer>/<table>/<build>``. A load writes a new build of a table, and the newest finished build
+is the table. So rerunning a load, or restarting one that stopped part-way, leaves no leftover or
+doubled rows, loads may overlap, and results read earlier stay readable. Older builds can be
+removed once nothing reads them. Layer jobs run their tables in a fixed order and stop at the first
 failure, leaving later tables untouched.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ..schemas import BRONZE, GOLD, GOLD_ORDER, SILVER, SOURCE_FILES, TABLE_ORDER
 from ..sources.csv_files import read_csv_extract
 from ..sources.landing import parse_lines
-from ..session import path_exists
+from ..session import new_build, newest_build
 from . import gold, silver
 
 _KNOWN_SCHEMAS = {**{("bronze", t): s for t, s in BRONZE.items()},
@@ -42,19 +43,27 @@ class LoadFailed(RuntimeError):
 class Warehouse:
     """Tables of the three layers under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register = register
+        self.written: dict[tuple[str, str], DataFrame] = {}
 
     def path(self, layer: str, table: str) -> str:
+        """The folder of the table's builds."""
         return f"{self.root}/{layer}/{table}"
 
+    def current(self, layer: str, table: str) -> str:
+        """The newest finished build of a table."""
+        build = newest_build(self.spark, self.path(layer, table))
+        if build is None:
+            raise FileNotFoundError(f"{layer}.{table} has not been loaded under {self.root}")
+        return build
+
     def read(self, layer: str, table: str, schema=None) -> DataFrame:
         """A stored table; with its ``schema`` given, no job is spent reading file footers."""
         schema = schema or _KNOWN_SCHEMAS.get((layer, table))
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.path(layer, table))
+        return reader.parquet(self.current(layer, table))
 
     def create_layers(self) -> None:
         """Create the three layer databases in the session catalog if they are missing."""
@@ -72,10 +81,9 @@ class Warehouse:
         for layer, schemas in (("bronze", BRONZE), ("silver", SILVER)):
             for table in TABLE_ORDER:
                 schema = schemas[table]
-                if reset or not path_exists(self.spark, self.path(layer, table)):
+                if reset or newest_build(self.spark, self.path(layer, table)) is None:
                     self.full_refresh(layer, table, self.spark.createDataFrame([], schema))
-                elif self.register:
-                    self.publish(layer, table, schema)
+                self.publish(layer, table, schema)
                 rows.append((layer, table, len(schema.fields)))
         return self.spark.createDataFrame(rows, "layer string, table_name string, column_count int")
 
@@ -84,31 +92,29 @@ class Warehouse:
         stored, _ = self.replace(layer, table, df)
         return stored
 
-    def publish_view(self, name: str, df: DataFrame) -> None:
-        """Replace a named view that users query with SQL (for the lifetime of the session)."""
-        df.createOrReplaceTempView(name)
-
     def publish(self, layer: str, table: str, schema=None) -> None:
-        """Name a stored table ``<layer>.<table>`` in the catalog, pointing at its files.
+        """Name a stored table ``<layer>.<table>`` in the catalog, pointing at its newest build.
+
+        Loads leave published names alone: a name keeps its rows until it is published again.
 
         With ``schema`` given the catalog entry is created without reading the files.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=self.path(layer, table), source="parquet",
+        self.spark.catalog.createTable(f"{layer}.{table}", path=self.current(layer, table), source="parquet",
                                        schema=schema)
 
     def replace(self, layer: str, table: str, df: DataFrame) -> tuple[DataFrame, int]:
-        """Overwrite a table with ``df``; returns the stored table and the rows written.
+        """Write ``df`` as the new build of a table; returns the stored rows and their number.
 
         Rows are counted by an observation on the write itself, not by a second pass.
         """
         obs = Observation(f"{layer}_{table}_{time.time_ns()}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(self.path(layer, table))
-        if self.register:
-            self.publish(layer, table, df.schema)
-        return self.read(layer, table, df.schema), int(obs.get["rows"])
+        build = new_build(self.path(layer, table))
+        observed.write.parquet(build)
+        stored = self.written[layer, table] = self.spark.read.schema(df.schema).parquet(build)
+        return stored, int(obs.get["rows"])
 
     # Bronze -------------------------------------------------------------------------------
 
@@ -135,7 +141,7 @@ class Warehouse:
         for table in TABLE_ORDER:
             with _audited(audit, "bronze", table) as entry:
                 pattern = "".join(f"[{ch.lower()}{ch.upper()}]" if ch.isalpha() else ch for ch in SOURCE_FILES[table])
-                df = read_csv_extract(self.spark, f"{source_folder.rstrip('/')}/**/{pattern}", BRONZE[table], mode)
+                df = read_csv_extract(self.spark, source_folder, BRONZE[table], mode, name=pattern)
                 _, n = self.replace("bronze", table, df)
                 entry["rows"] = n
             report.append((table, n))
@@ -197,8 +203,8 @@ class Warehouse:
         audit: list[tuple] = []
         try:
             self.load_bronze(lines, audit)
-            self.load_silver({t: self.read("bronze", t) for t in TABLE_ORDER}, as_of, audit)
-            self.load_gold({t: self.read("silver", t) for t in TABLE_ORDER}, audit)
+            self.load_silver({t: self.written["bronze", t] for t in TABLE_ORDER}, as_of, audit)
+            self.load_gold({t: self.written["silver", t] for t in TABLE_ORDER}, audit)
         except Exception as exc:
             self._store_audit(audit, as_of)
             raise LoadFailed(f"warehouse load failed: {exc}", audit) from exc
@@ -244,7 +250,7 @@ class _audited:
             if exc is None:
                 self.audit.append((self.layer, self.table, "ok", self.entry.get("rows"), seconds, None))
             else:
-                self.audit.append((self.layer, self.table, "failed", None, seconds, str(exc)[:2000]))
+                self.audit.append((self.layer, self.table, "failed", None, seconds, str(exc)))
         if exc is not None:
             log.error("loading %s.%s failed after %.1f s: %s", self.layer, self.table, seconds, exc)
         else:

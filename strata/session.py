@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 AS_OF_CONF = "spark.strata.as_of"
 WAREHOUSE_CONF = "spark.strata.warehouse.dir"
-BROADCAST_ROWS_CONF = "spark.strata.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
-SINGLE_TASK_ROWS_CONF = "spark.strata.singleTask.maxRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
 
 
 def build_session(app_name: str = "strata", master: str | None = None,
@@ -71,16 +68,6 @@ def resolve_as_of(spark: SparkSession, as_of=None) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(as_of))
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """Largest row count a join side may have to be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-
-
-def single_task_row_limit(spark: SparkSession) -> int:
-    """Largest row count an ordered window may process in one task."""
-    return int(spark.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
-
-
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
 
@@ -99,7 +86,7 @@ def warehouse_root(spark: SparkSession, source_dir: str | None = None) -> str:
     if source_dir is None:
         return _join(base, "strata")
     name = os.path.basename(os.path.normpath(source_dir)) or "source"
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source_dir)).hex[:8]
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, source_dir.rstrip("/") if ":" in source_dir else os.path.abspath(source_dir)).hex[:8]
     return _join(base, "strata", f"{name}-{tag}")
 
 
@@ -107,7 +94,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Reliable checkpoint folder: the one the session names, else one under the warehouse.
 
     ``spark.checkpoint.dir`` is the shared folder a cluster provides; it is only filled in here
-    when the session leaves it unset, as in local runs and tests.
+    when the session leaves it unset, as in local runs and tests. A cluster must name one, since
+    its machines do not share local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -115,6 +103,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -139,3 +129,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def new_build(folder: str) -> str:
+    """A path under ``folder`` for a new version of a table; later ones sort after earlier ones."""
+    return _join(folder, f"build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def newest_build(spark: SparkSession, folder: str) -> str | None:
+    """The newest version under ``folder`` whose write finished, or None.
+
+    A finished write leaves a ``_SUCCESS`` file, so stopped or running writes are passed over.
+    """
+    if not path_exists(spark, folder):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = sorted((f.getPath().getName() for f in files), reverse=True)
+    return next((_join(folder, n) for n in names if n.startswith("build-") and path_exists(spark, _join(folder, n, "_SUCCESS"))), None)

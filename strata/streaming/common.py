@@ -13,6 +13,14 @@ LANDED_LINES = StructType([StructField("file_name", StringType(), True),
                            StructField("line", StringType(), True)])
 
 
+def table_stream_path(source_dir: str, name: str) -> str:
+    """A pattern for a source table, which a stream can read as one file or as a folder of parts.
+
+    Streams take folders and patterns but no single file, so the last letter is written as a set.
+    """
+    return f"{source_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (those matching ``file_glob``) read as a stream.
@@ -40,7 +48,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows stored at ``path``, or no rows when nothing has been written there yet."""
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 

@@ -1,66 +1,47 @@
 """Continuous upsert of delivered customer records into a customer table keyed by ``cst_id``.
 
-The table starts from the stored customers. Each micro-batch parses its customer lines, reads the
-table's rows in the hash buckets its ids fall into, picks the newest record per id among them
-(the same precedence as the batch merge, so a late but older record never wins), and rewrites
-just those buckets. Picking the newest is idempotent, so a replayed batch changes nothing more.
+The table starts from the stored customers. Each micro-batch adds its records as a partition of
+its own, and a read picks the newest record per id among the first customers and all batches (the same precedence as the
+batch merge, so a late but older record never wins). A replayed batch rewrites only its own
+partition, so a stop at any point loses and doubles nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans.customers import (CUSTOMER_COLUMNS, landed_candidates, newest_candidates,
                                table_candidates, with_source)
 from ..schemas import BRONZE, SOURCE_FILES
-from ..session import materialize, path_exists
+from ..session import new_build, newest_build
 from ..sources.landing import parse_lines
-from .common import LANDED_LINES, read_stream, run_available, write_batch_partition
+from .common import LANDED_LINES, read_or_empty, read_stream, run_available, write_batch_partition
 
-BUCKETS = 64
 STORED_COLUMNS = CUSTOMER_COLUMNS + ["file_name", "line_no"]
 
 
-def paths(root: str) -> tuple[str, str, str]:
+def paths(root: str) -> tuple[str, str, str, str]:
+    """Folders of the first customers, the arrived records, the rejected lines and the checkpoint."""
     base = root.rstrip("/")
-    return (f"{base}/bronze/crm_cust_info_upserted", f"{base}/bronze/cust_info_stream_rejects",
-            f"{base}/_streams/cust_info_upserts")
+    return (f"{base}/bronze/crm_cust_info_seed", f"{base}/bronze/crm_cust_info_arrived",
+            f"{base}/bronze/cust_info_stream_rejects", f"{base}/_streams/cust_info_upserts")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int").alias("bucket")
+def seed(spark: SparkSession, customers: DataFrame, root: str) -> None:
+    """Store the first customers unless a finished copy exists."""
+    first = paths(root)[0]
+    if newest_build(spark, first) is None:
+        newest_candidates(table_candidates(customers)).select(*STORED_COLUMNS).write.parquet(new_build(first))
 
 
-def _write_buckets(df: DataFrame, path: str, buckets: int) -> None:
-    (df.select(*STORED_COLUMNS, _bucket(buckets)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-
-
-def seed(spark: SparkSession, customers: DataFrame, root: str, buckets: int = BUCKETS) -> None:
-    """Create the table from the stored customers unless it already exists."""
-    table, _, _ = paths(root)
-    if path_exists(spark, table):
-        return
-    _write_buckets(newest_candidates(table_candidates(customers)), table, buckets)
-
-
-def start(spark: SparkSession, source_dir: str, file_glob: str | None, root: str, buckets: int = BUCKETS,
-          max_files: int | None = None):
+def start(spark: SparkSession, source_dir: str, file_glob: str | None, root: str, max_files: int | None = None):
     """The upsert stream's writer, ready to start with a trigger and checkpoint."""
-    table, rejects_path, _ = paths(root)
+    _, arrived, rejects_path, _ = paths(root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed, rejects = parse_lines(batch, SOURCE_FILES["crm_cust_info"], BRONZE["crm_cust_info"])
         write_batch_partition(rejects, rejects_path, batch_id)
-        arriving = materialize(landed_candidates(parsed).withColumn("bucket", _bucket(buckets)))
-        touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        candidates = current.select(*STORED_COLUMNS).unionByName(arriving.select(*STORED_COLUMNS))
-        merged = materialize(newest_candidates(candidates))
-        _write_buckets(merged, table, buckets)
+        write_batch_partition(landed_candidates(parsed).select(*STORED_COLUMNS), arrived, batch_id)
 
     lines = read_stream(spark, source_dir, LANDED_LINES, file_glob, max_files)
     return lines.writeStream.foreachBatch(upsert)
@@ -68,14 +49,15 @@ def start(spark: SparkSession, source_dir: str, file_glob: str | None, root: str
 
 def stored(spark: SparkSession, root: str) -> DataFrame:
     """The customer table: one row per ``cst_id`` with its ``source``."""
-    table, _, _ = paths(root)
-    return with_source(spark.read.parquet(table))
+    first, arrived, _, _ = paths(root)
+    known = spark.read.parquet(newest_build(spark, first))
+    records = read_or_empty(spark, arrived, known.schema).select(*STORED_COLUMNS)
+    return with_source(newest_candidates(known.select(*STORED_COLUMNS).unionByName(records)))
 
 
 def run(spark: SparkSession, customers: DataFrame, source_dir: str, file_glob: str | None, root: str,
-        buckets: int = BUCKETS, max_files: int | None = None) -> DataFrame:
+        max_files: int | None = None) -> DataFrame:
     """Seed the table if needed, apply every landed record available now, return the table."""
-    _, _, checkpoint = paths(root)
-    seed(spark, customers, root, buckets)
-    run_available(start(spark, source_dir, file_glob, root, buckets, max_files), checkpoint)
+    seed(spark, customers, root)
+    run_available(start(spark, source_dir, file_glob, root, max_files), paths(root)[3])
     return stored(spark, root)

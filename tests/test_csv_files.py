@@ -62,3 +62,14 @@ def test_bad_value_fails_the_load(spark, tmp_path, scratch):
         wh.load_bronze_files(str(tmp_path), audit=audit)
     assert [(r[1], r[2]) for r in audit] == [("crm_cust_info", "ok"), ("crm_prd_info", "failed")]
     assert not os.path.exists(os.path.join(wh.root, "bronze", "crm_sales_details"))
+
+
+def test_files_at_any_depth_are_loaded(spark, tmp_path, scratch):
+    for k, folder in enumerate(("", "batch_1/", "batch_2/source_crm/")):
+        for name, text in FILES.items():
+            path = tmp_path / folder / name.split("/")[1]
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(text)
+    wh = Warehouse(spark, str(scratch / "wh_files_deep"))
+    report = {r["table_name"]: r["rows_loaded"] for r in wh.load_bronze_files(str(tmp_path)).collect()}
+    assert report["crm_cust_info"] == 6 and report["crm_sales_details"] == 3

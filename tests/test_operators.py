@@ -9,26 +9,12 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.graph import connected_components
-from strata.operators.joins import hot_keys, left_join
+from strata.operators.joins import left_join
 from strata.operators.ordering import add_row_number, next_in_group
 from strata.operators.pairs import cooccurring_pairs
-from strata.session import SINGLE_TASK_ROWS_CONF
-
 from conftest import rows
 
 
-@pytest.fixture(params=["single_task", "distributed"])
-def ordering_mode(request, spark):
-    """Run ordering operators both in one task and through the range-sorted path."""
-    old = spark.conf.get(SINGLE_TASK_ROWS_CONF, None)
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "1000000" if request.param == "single_task" else "0")
-    yield request.param
-    if old is None:
-        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
-    else:
-        spark.conf.set(SINGLE_TASK_ROWS_CONF, old)
-
-
 def _keyed_rows(n, seed=3):
     rnd = random.Random(seed)
     out = []
@@ -38,7 +24,7 @@ def _keyed_rows(n, seed=3):
     return out
 
 
-def test_row_number_matches_window(spark, ordering_mode):
+def test_row_number_matches_window(spark):
     df = spark.createDataFrame(_keyed_rows(500), "k string, v int, id long, t string").repartition(5)
     order = [F.col(c).asc_nulls_first() for c in ["k", "v", "id", "t"]]
     got = add_row_number(df, order, "n")
@@ -47,7 +33,7 @@ def test_row_number_matches_window(spark, ordering_mode):
     assert sorted(r["n"] for r in got.collect()) == list(range(1, 501))
 
 
-def test_next_in_group_matches_lead(spark, ordering_mode):
+def test_next_in_group_matches_lead(spark):
     df = spark.createDataFrame(_keyed_rows(400, 5), "k string, v int, id long, t string").repartition(7)
     order = [F.col("v").asc_nulls_first(), F.col("id").asc_nulls_first()]
     got = next_in_group(df, F.col("k"), order, F.col("v"), "nv")
@@ -63,20 +49,26 @@ def test_latest_per_key_prefers_dates_then_columns(spark):
     assert got == {1: ("a", "2020-06-01"), 2: ("y", "None"), 3: (None, "2021-01-01")}
 
 
-@pytest.mark.parametrize("broadcast_limit", [10_000, 0])
-def test_left_join_paths_agree(spark, broadcast_limit):
+@pytest.mark.parametrize("broadcast_limit", ["10mb", "-1"])
+def test_left_join_equals_spark_join(spark, broadcast_limit):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rnd = random.Random(7)
     left = spark.createDataFrame([(rnd.choice([1, 1, 1, 1, 2, 3, None, 9]), i) for i in range(2000)], "k long, i long")
     right = spark.createDataFrame([(1, "one"), (1, "uno"), (2, "two"), (None, "none"), (4, "four")], "rk long, name string")
-    got = left_join(left, right, F.col("k"), F.col("rk"), broadcast_limit=broadcast_limit, hot_share=0.05)
+    got = left_join(left, right, F.col("k"), F.col("rk"))
     want = left.join(right, F.col("k") == F.col("rk"), "left")
-    assert rows(got.select("k", "i", "rk", "name")) == rows(want.select("k", "i", "rk", "name"))
+    try:
+        assert rows(got.select("k", "i", "rk", "name")) == rows(want.select("k", "i", "rk", "name"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_hot_keys_are_bounded_and_found(spark):
-    df = spark.createDataFrame([(1 if i % 3 else i,) for i in range(30000)], "k long")
-    found = hot_keys(df, F.col("k"), hot_share=0.1, sample_fraction=0.2)
-    assert found == [1]
+def test_rows_without_a_key_stay_spread(spark):
+    left = spark.range(10_000).select(F.lit(None).cast("long").alias("k"), "id")
+    right = spark.createDataFrame([(1, "one")], "rk long, name string").hint("shuffle_merge")
+    joined = left_join(left, right, F.col("k"), F.col("rk")).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in joined) < 5_000 and sum(r["count"] for r in joined) == 10_000
 
 
 @pytest.mark.parametrize("block_size", [256, 2])

@@ -91,9 +91,8 @@ SCALE_PATH_CASES = ["gold_dim_customers", "gold_dim_products", "gold_fact_sales"
 
 @pytest.fixture()
 def scale_paths(spark):
-    """Force the paths meant for large tables: no broadcast, no single-task window."""
-    keys = {"spark.strata.broadcast.maxRows": "0", "spark.strata.singleTask.maxRows": "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Join as large tables do, without broadcasts."""
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)

@@ -9,6 +9,7 @@ from strata.schemas import BRONZE
 from strata.sources.landing import parse_lines
 from strata.sources.tables import read_table
 from strata.streaming import customer_upserts, daily_totals, sales_ingest
+from strata.streaming.common import table_stream_path
 
 from conftest import AS_OF
 
@@ -48,7 +49,7 @@ def test_customer_upserts_newest_wins(spark, scratch, small_dir):
     add = _split(lines, folder, "landed", 3, 2)
     for i in range(3):
         add(i)
-        got = customer_upserts.run(spark, customers, f"{folder}/incoming", None, root, buckets=4)
+        got = customer_upserts.run(spark, customers, f"{folder}/incoming", None, root)
     parsed, _ = parse_lines(lines, "cust_info.csv", BRONZE["crm_cust_info"])
     assert _bag(got) == _bag(merge_customer_deliveries(customers, parsed))
 
@@ -64,3 +65,22 @@ def test_daily_totals_count_late_rows_once(spark, scratch, small_dir):
     want = daily_totals.totals(cleaned)
     assert _bag(got) == _bag(want)
     assert sum(r["line_count"] for r in got.collect()) == sales.count()
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, scratch, small_dir):
+    folder = str(scratch / "parts")
+    for name in ("landed_lines", "crm_sales_details", "crm_cust_info"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for source in (folder, small_dir):
+        root = str(scratch / f"wh_{source.count('/')}_{len(source)}")
+        got = sales_ingest.run(spark, table_stream_path(source, "landed_lines"), None, root)
+        want, _ = parse_lines(read_table(spark, source, "landed_lines"), "sales_details.csv", BRONZE["crm_sales_details"])
+        assert got.count() == want.count() > 0
+
+
+def test_an_interrupted_seed_is_written_again(spark, scratch, small_dir):
+    customers, root = read_table(spark, small_dir, "crm_cust_info"), scratch / "seed_wh"
+    (root / "bronze" / "crm_cust_info_seed" / "build-0-stopped").mkdir(parents=True)
+    got = customer_upserts.run(spark, customers, table_stream_path(small_dir, "landed_lines"), None, str(root))
+    parsed, _ = parse_lines(read_table(spark, small_dir, "landed_lines"), "cust_info.csv", BRONZE["crm_cust_info"])
+    assert _bag(got) == _bag(merge_customer_deliveries(customers, parsed))

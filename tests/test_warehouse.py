@@ -68,6 +68,28 @@ def test_published_tables_answer_sql(spark, scratch, lines):
     assert n == wh.read("gold", "fact_sales").where("customer_key IS NOT NULL").count()
 
 
+def test_loads_leave_earlier_results_and_published_names_alone(spark, scratch, lines):
+    wh = Warehouse(spark, str(scratch / "wh_twice"))
+    wh.load_all(lines, AS_OF)
+    wh.publish_gold_views()
+    early, published = wh.read("silver", "crm_cust_info"), spark.table("gold.fact_sales").count()
+    before = early.count()
+    for other in (wh, Warehouse(spark, str(scratch / "wh_other"))):
+        other.load_all(lines.where("file_name like '%batch_00001%'"), AS_OF)
+    assert early.count() == before and spark.table("gold.fact_sales").count() == published
+    # A write that was stopped leaves a build without its success file.
+    (scratch / "wh_twice" / "silver" / "crm_cust_info" / "build-99999999999999999999-stopped").mkdir()
+    assert wh.read("silver", "crm_cust_info").count() <= before
+
+
+def test_long_errors_are_stored_whole(spark, scratch, lines):
+    wh = Warehouse(spark, str(scratch / "wh_long_error"))
+    broken = lines.withColumn("line", F.raise_error(F.lit("x" * 5000 + "end")).cast("string"))
+    with pytest.raises(LoadFailed) as err:
+        wh.load_all(broken, AS_OF)
+    assert "x" * 5000 + "end" in err.value.audit[-1][5]
+
+
 def test_create_layer_tables_keeps_or_resets(spark, scratch, lines):
     wh = Warehouse(spark, str(scratch / "wh_layers"))
     created = {(r["layer"], r["table_name"]): r["column_count"] for r in wh.create_layer_tables().collect()}
