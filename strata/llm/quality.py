@@ -20,7 +20,7 @@ from .languages import held_out
 from .letters import code_points, letter_table
 
 PASSAGE = 400
-SLICE = 1024  # documents scored at once
+SLICE = 256  # documents scored at once
 HIDDEN, GATE = 24, 12
 _KINDS = 8  # lower-case, upper-case, other letter, digit, blank, sentence mark, other mark, beyond ASCII
 FEATURES = 128 + _KINDS * _KINDS + 1
@@ -104,7 +104,7 @@ class AttentionScorer:
                 self.p[k] = self.p[k] - rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)
 
 
-def learn_quality(labelled: DataFrame, documents: int = 3000, steps: int = 150) -> AttentionScorer | None:
+def learn_quality(labelled: DataFrame, documents: int = 2000, steps: int = 150) -> AttentionScorer | None:
     """Fit on ``text`` and ``quality`` (0 or 1) of at most ``documents`` rows of ``labelled``, picked by a hash of ``doc_id``.
 
     Rows without a label are left out; without any row there is no model.
@@ -114,7 +114,10 @@ def learn_quality(labelled: DataFrame, documents: int = 3000, steps: int = 150)
     rows = picked.select(F.col("text").cast("string"), F.col("quality").cast("double")).toArrow()
     if not rows.num_rows:
         return None
-    features, owner = passages([t or "" for t in rows["text"].to_pylist()])
+    texts = [t or "" for t in rows["text"].to_pylist()]
+    parts = [passages(texts[k:k + SLICE]) for k in range(0, len(texts), SLICE)]
+    features = np.concatenate([f for f, _ in parts])
+    owner = np.concatenate([own + k * SLICE for k, (_, own) in enumerate(parts)])
     model = AttentionScorer(features.mean(axis=0), features.std(axis=0) + 0.05)
     model.fit(features, owner, rows["quality"].to_numpy(), steps)
     return model

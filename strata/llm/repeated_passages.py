@@ -141,7 +141,7 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
               .agg(F.sort_array(F.collect_set("at")).alias("places")))  # positions of one text
     suffixes = (source.join(places, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places")
                 .mapInArrow(lambda b: _suffixes(b, passage), _SUFFIX))
-    found = materialize(suffixes.repartitionByRange("suffix", "before").sortWithinPartitions("suffix", "before", "doc_id", "at")
+    found = materialize(suffixes.repartitionByRange("suffix", "before", "doc_id", "at").sortWithinPartitions("suffix", "before", "doc_id", "at")
                         .mapInArrow(lambda b: _neighbours(b, passage), "doc_id long, start long, end long, other_id long, part long, at long, suffix binary, before binary"))
     edges = found.where("part is not null").select("part", "doc_id", "at", "suffix", "before")
     following = F.lead(F.struct("doc_id", "at", "suffix", "before")).over(Window.orderBy("part"))  # two rows for each task

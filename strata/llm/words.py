@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
