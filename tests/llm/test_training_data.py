@@ -137,9 +137,10 @@ def test_model_chances_sum_to_one_and_do_not_look_ahead():
     model = causal_model.CausalModel(np.arange(300.0))
     ids = [np.arange(40) % 7]
     targets, follows, _ = causal_model.blocks_of(ids, 299)
-    every = [model.log_chances(np.where(np.arange(48).reshape(3, 16) == 20, k, targets), follows) for k in range(300)]
-    assert sum(np.exp(e[1, 4]) for e in every) == pytest.approx(1, abs=1e-4)
-    assert np.allclose([e[1, :4] for e in every], every[0][1, :4]) and np.allclose([e[0] for e in every], every[0][0])
+    at_end = lambda k: model.log_chances(np.where(np.arange(48).reshape(3, 16) == 40, k, targets), follows)
+    before, every = at_end(-1), np.array([at_end(k) for k in range(300)])
+    assert np.exp(every[:, 2] - before[2]).sum() == pytest.approx(1, abs=1e-4)
+    assert np.allclose(every[:, :2], before[:2])
 
 
 def test_languages_of_mixed_and_odd_texts(spark):
