@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def consecutive_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -29,3 +30,16 @@ def consecutive_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[
             last = keys[begin]
     if held:
         yield pa.concat_tables(held)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: int, rows: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, cut earlier where the texts of ``column`` reach ``size`` bytes.
+
+    A longer text has a slice almost to itself, so memory follows the longest text and not the number of long ones.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.string())), 0).to_numpy(zero_copy_only=False)
+        reached = (np.cumsum(lengths + -(-size // rows)) - 1) // size
+        starts = np.flatnonzero(np.diff(reached, prepend=-1)).tolist()
+        for begin, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(begin, end - begin)

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .batches import text_slices
 from .letters import code_points, letter_table
 
 BUCKETS = 1 << 15
-SLICE = 2048  # documents labelled at once
+SLICE = 2048  # documents labelled at once, at most
 # First code points of script ranges; a range ends where the next begins.
 SCRIPT_STARTS = {
     "latin": 0x0000, "greek": 0x0370, "cyrillic": 0x0400, "armenian": 0x0530, "hebrew": 0x0590, "arabic": 0x0600,
@@ -114,7 +115,7 @@ def best_path(scores: np.ndarray, owner: np.ndarray, texts: int, penalty: float)
 def _label(batches: Iterable[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.languages, "und"], object)
     count = len(model.languages)
-    for batch in (b.slice(k, SLICE) for b in batches for k in range(0, b.num_rows, SLICE)):
+    for batch in text_slices(batches, 1, SLICE):
         texts = [t or "" for t in batch.column(1).to_pylist()]
         buckets, starts, scripts, owner = _words(texts)
         letters = np.diff(np.append(starts, len(buckets)))

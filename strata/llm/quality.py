@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .batches import text_slices
 from .languages import held_out
 from .letters import code_points, letter_table
 
 PASSAGE = 400
-SLICE = 256  # documents scored at once
+SLICE = 256  # documents scored at once, at most
 HIDDEN, GATE = 24, 12
 _KINDS = 8  # lower-case, upper-case, other letter, digit, blank, sentence mark, other mark, beyond ASCII
 FEATURES = 128 + _KINDS * _KINDS + 1
@@ -124,7 +125,7 @@ def learn_quality(labelled: DataFrame, documents: int = 2000, steps: int = 150)
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: AttentionScorer | None) -> Iterator[pa.RecordBatch]:
-    for batch in (b.slice(k, SLICE) for b in batches for k in range(0, b.num_rows, SLICE)):
+    for batch in text_slices(batches, 1, SLICE, 1_000_000):
         if batch.num_rows:
             chance = model.forward(*passages([t or "" for t in batch.column(1).to_pylist()]))[0] if model else np.full(batch.num_rows, 0.5)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance.astype(np.float64))], ["doc_id", "score"])
@@ -141,7 +142,7 @@ def scored_quality(docs: DataFrame, model: AttentionScorer | None) -> DataFrame:
 
 
 def _accept(batches: Iterable[pa.RecordBatch], text: int, model: AttentionScorer, at_least: float) -> Iterator[pa.RecordBatch]:
-    for batch in (b.slice(k, SLICE) for b in batches for k in range(0, b.num_rows, SLICE)):
+    for batch in text_slices(batches, text, SLICE, 1_000_000):
         if batch.num_rows:
             yield batch.filter(pa.array(model.forward(*passages([str(t or "") for t in batch.column(text).to_pylist()]))[0] >= at_least))
 

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import (causal_model, decontamination, fingerprints, languages, quality, repeated_passages, similar_documents,
                         source_mixing, text_probability, token_files, url_filter)
+from strata.llm.batches import text_slices
 
 SCHEMA = "doc_id long, text string, lang string, source string, links string, score string, word string"
 
@@ -200,3 +201,10 @@ def test_empty_tables_give_empty_results(spark):
                languages.labelled_languages(docs, model), quality.scored_quality(docs, quality.learn_quality(docs.withColumn("quality", F.lit(1)))),
                source_mixing.mixed_sample(docs), url_filter.judged_urls(spark.createDataFrame([], "page_id long, url string"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_slices_of_long_texts_keep_all_rows():
+    batch = pa.RecordBatch.from_arrays([pa.array([None if k % 7 == 0 else "a" * k for k in range(100)])], ["text"])
+    slices = list(text_slices([batch, batch.slice(0, 0)], 0, rows=10, size=100))
+    assert pa.Table.from_batches(slices) == pa.Table.from_batches([batch])
+    assert max(s.num_rows for s in slices) <= 10 and len(slices) > 40
