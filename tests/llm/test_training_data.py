@@ -135,7 +135,8 @@ def test_word_statistics_and_model_scores(spark, texts):
 
 
 def test_model_chances_sum_to_one_and_do_not_look_ahead():
-    model = causal_model.CausalModel(np.arange(300.0))
+    learned = np.random.default_rng(1).integers(0, 299, 3000) ** 2 // 299
+    model = causal_model.CausalModel(*causal_model.blocks_of([learned, learned[:5]], 299)[:2], 300)
     ids = [np.arange(40) % 7]
     targets, follows, _ = causal_model.blocks_of(ids, 299)
     at_end = lambda k: model.log_chances(np.where(np.arange(48).reshape(3, 16) == 40, k, targets), follows)
