@@ -1,10 +1,10 @@
-"""Passages that stand in more than one document, by a sparse suffix array.
+"""Passages that stand in more than one document, by hashes of all runs of ``passage`` words.
 
-Only some word positions are kept: those whose next ``GRAM`` words have the smallest hash of their
-window. The choice depends on the words alone, so two documents that share ``passage`` words keep
-the same position in them. Kept suffixes whose first words occur elsewhere are sorted over all documents. Neighbours
-in that order share the longest beginnings; each is compared with its neighbours, word by word to the right and to
-the left, and a match of at least ``passage`` words is a repeated passage.
+Only some word positions are anchors: those whose next ``GRAM`` words have the smallest hash of their
+window. The choice depends on the words alone, so two documents that share ``passage`` words have
+the same anchor in them. A run of ``passage`` words can therefore stand in another document only if its anchor
+does. All such runs are hashed and counted, so every repeated passage is found, however many documents share
+an anchor.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,31 +20,23 @@ from ..session import materialize
 from .words import shingle_hashes, word_hashes
 
 GRAM = 8
-NEAREST = 4  # neighbours on each side; further ones may share more words to the left
-_SUFFIX = "doc_id long, at long, suffix binary, before binary"
 
 
-def kept_positions(grams: np.ndarray, window: int) -> np.ndarray:
-    """Positions that hold the smallest value (the last of equal ones) of some run of ``window`` values.
-
-    A shorter text is one run.
-    """
-    if not len(grams):
-        return np.zeros(0, np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(grams, min(window, len(grams)))
-    width = runs.shape[1]
-    return np.unique(np.arange(len(runs)) + width - 1 - runs[:, ::-1].argmin(axis=1))
+def anchors_of_runs(grams: np.ndarray, window: int) -> np.ndarray:
+    """For every run of ``window`` values, the position of its smallest (the last of equal ones)."""
+    runs = np.lib.stride_tricks.sliding_window_view(grams, window)
+    return np.arange(len(runs)) + window - 1 - runs[:, ::-1].argmin(axis=1)
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """Hash and position of every kept suffix of texts with at least ``passage`` words."""
+    """Hash and position of every anchor of texts with at least ``passage`` words."""
     for batch in batches:
         ids, places, hashes = [], [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = word_hashes(text)
             if len(words) >= passage:
                 grams = shingle_hashes(words, GRAM)
-                at = kept_positions(grams, passage - GRAM + 1)
+                at = np.unique(anchors_of_runs(grams, passage - GRAM + 1))
                 ids.append(np.full(len(at), doc_id, np.int64))
                 places.append(at)
                 hashes.append(grams[at].view(np.int64))
@@ -53,74 +44,20 @@ def _anchors(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (ids, places, hashes)], ["doc_id", "at", "anchor"])
 
 
-def _suffixes(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """The words after and before each position, as hashes of 4 bytes that sort like the suffixes."""
+def _runs(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
+    """Hash and start of every run of ``passage`` words whose anchor is one of the given places."""
     for batch in batches:
         for row in range(batch.num_rows):
-            doc_id, text, places = (batch.column(k)[row].as_py() for k in range(3))
-            words = (word_hashes(text) >> np.uint64(32)).astype(">u4")
-            after = [words[p:p + passage].tobytes() for p in places]
-            before = [words[max(0, p - passage):p][::-1].tobytes() for p in places]
-            yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(places), pa.int64()), pa.array(places, pa.int64()),
-                                              pa.array(after, pa.binary()), pa.array(before, pa.binary())],
-                                             ["doc_id", "at", "suffix", "before"])
-
-
-def _agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Number of equal leading words of each pair of rows; 0 marks the end of a text."""
-    differs = (left != right) | (left == 0)
-    return np.where(differs.any(axis=1), differs.argmax(axis=1), left.shape[1])
-
-
-def _padded(values: list[bytes], passage: int) -> np.ndarray:
-    return np.frombuffer(b"".join(v.ljust(4 * passage, b"\0") for v in values), ">u4").reshape(-1, passage)
-
-
-def _matches(ids: np.ndarray, at: np.ndarray, after: np.ndarray, before: np.ndarray, passage: int) -> pa.RecordBatch:
-    """Repeated spans of sorted suffixes, from each one's nearest neighbours in other documents."""
-    starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    run = np.searchsorted(starts, np.arange(len(ids)), side="right") - 1
-    # The last suffix of the runs before, and the first one of the runs after; -1 where there is none.
-    previous = np.concatenate([np.full(NEAREST, -1), starts - 1])
-    following = np.concatenate([starts, np.full(NEAREST + 1, -1)])
-    spans = []
-    for other in [x for k in range(NEAREST) for x in (previous[run + NEAREST - k], following[run + 1 + k])]:
-        rows = np.flatnonzero((other >= 0) & (ids[other] != ids))
-        right, left = _agreeing(after[rows], after[other[rows]]), _agreeing(before[rows], before[other[rows]])
-        long = right + left >= passage
-        rows, right, left = rows[long], right[long], left[long]
-        spans.append((ids[rows], at[rows] - left, at[rows] + right, np.minimum(ids[rows], ids[other[rows]])))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*spans)], ["doc_id", "start", "end", "other_id"])
-
-
-def _neighbours(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """Spans of a task's sorted suffixes, and its first and last suffix for the tasks beside it.
-
-    The end of each batch is carried into the next one, from the ``NEAREST`` last changes of document on.
-    """
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("other_id", pa.int64()), ("part", pa.int64()),
-                        ("at", pa.int64()), ("suffix", pa.binary()), ("before", pa.binary())])
-    part, held, edges = TaskContext.get().partitionId(), None, []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        edges = [*edges[:1], *batch.slice(0, 1 - len(edges[:1])).to_pylist(), *batch.slice(batch.num_rows - 1).to_pylist()]
-        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        ids = rows["doc_id"].to_numpy()
-        found = _matches(ids, rows["at"].to_numpy(), _padded(rows["suffix"].to_pylist(), passage), _padded(rows["before"].to_pylist(), passage), passage)
-        yield pa.RecordBatch.from_arrays([*found.columns, *[pa.nulls(found.num_rows, f.type) for f in list(schema)[4:]]], schema=schema)
-        changes = np.flatnonzero(ids[1:] != ids[:-1])
-        held = rows.slice(changes[-NEAREST] if len(changes) >= NEAREST else 0).combine_chunks()
-    if edges:
-        yield pa.RecordBatch.from_pylist([{"part": 2 * part + k, **e} for k, e in enumerate(edges)], schema=schema)
-
-
-def _at_edges(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for pair in batch.to_pylist():
-            yield _matches(np.array([pair["doc_id"], pair["next"]["doc_id"]]), np.array([pair["at"], pair["next"]["at"]]),
-                           _padded([pair["suffix"], pair["next"]["suffix"]], passage),
-                           _padded([pair["before"], pair["next"]["before"]], passage), passage)
+            doc_id, text = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+            words = word_hashes(text)
+            if len(words) >= passage:
+                anchors = anchors_of_runs(shingle_hashes(words, GRAM), passage - GRAM + 1)
+                shared = np.zeros(len(words), bool)
+                places = batch.column(2)[row].values.to_numpy()
+                shared[places[places < len(words)]] = True  # rows that repeat an id may have other texts
+                start = np.flatnonzero(shared[anchors])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), doc_id, np.int64)), pa.array(start),
+                                                  pa.array(shingle_hashes(words, passage)[start].view(np.int64))], ["doc_id", "start", "run"])
 
 
 def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
@@ -128,7 +65,7 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
 
     ``docs`` has ``doc_id`` long and ``text``. Words are lower-cased and separated by white space; spans count
     them from 0 and end before ``end``. Overlapping spans of a document are one. ``other_id`` is
-    the smallest id seen beside the span, the document's own if it is the smallest, so keeping the
+    the smallest id that holds a run of the span, the document's own if it is the smallest, so keeping the
     spans where both ids are equal leaves each passage at least once. Texts of less
     than ``passage`` words, null ones among them, have no spans. Rows without an id are left out.
     Rows with one id are one document and don't repeat each other. Other columns are not read.
@@ -139,15 +76,12 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
                          .where("least < most").select(F.col("anchor").alias("_anchor")))
     places = (anchors.join(shared, F.col("anchor") == F.col("_anchor")).groupBy(F.col("doc_id").alias("_doc"))
               .agg(F.sort_array(F.collect_set("at")).alias("places")))  # positions of one text
-    suffixes = (source.join(places, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places")
-                .mapInArrow(lambda b: _suffixes(b, passage), _SUFFIX))
-    found = materialize(suffixes.repartitionByRange("suffix", "before", "doc_id", "at").sortWithinPartitions("suffix", "before", "doc_id", "at")
-                        .mapInArrow(lambda b: _neighbours(b, passage), "doc_id long, start long, end long, other_id long, part long, at long, suffix binary, before binary"))
-    edges = found.where("part is not null").select("part", "doc_id", "at", "suffix", "before")
-    following = F.lead(F.struct("doc_id", "at", "suffix", "before")).over(Window.orderBy("part"))  # two rows for each task
-    edges = (edges.withColumn("next", following).where("part % 2 = 1 and next is not null and next.doc_id != doc_id")
-             .mapInArrow(lambda b: _at_edges(b, passage), "doc_id long, start long, end long, other_id long"))
-    spans = found.where("part is null").select("doc_id", "start", "end", "other_id").unionByName(edges).distinct()
+    runs = materialize(source.join(places, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places")
+                       .mapInArrow(lambda b: _runs(b, passage), "doc_id long, start long, run long"))
+    repeated = materialize(runs.groupBy(F.col("run").alias("_run")).agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("most"))
+                           .where("other_id < most").drop("most"))
+    spans = (runs.join(repeated, F.col("run") == F.col("_run"))
+             .select("doc_id", "start", (F.col("start") + passage).alias("end"), "other_id"))
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))

@@ -81,6 +81,13 @@ def test_passages_equal_all_runs_of_fifty_words(spark, texts):
     assert got == want and want
 
 
+def test_passages_found_around_a_line_of_many_documents(spark):
+    line = words(4, 45)
+    docs = [words(1000 + k, 30) + words(5000 + k // 2, 15) + line + words(9000 + k, 30) for k in range(300)]
+    got = sorted(map(tuple, repeated_passages.repeated_passages(table(spark, [" ".join(d) for d in docs])).collect()))
+    assert got == [(k, 30, 90, k - k % 2) for k in range(300)]
+
+
 def test_benchmark_found_despite_replaced_words(spark):
     item = words(7, 30)
     changed = [w if k % 9 != 4 else "other" for k, w in enumerate(item)]
