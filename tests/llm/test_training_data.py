@@ -182,6 +182,16 @@ def test_raked_weights_meet_the_targets(spark):
     assert got.groupby("lang").weight.sum().tolist() == pytest.approx([30, 70], rel=1e-3)
 
 
+def test_a_rare_source_does_not_thin_out_the_others(spark):
+    rows = [(k, "word " * 50, "en" if k % 3 else "de", "ab"[k % 4 == 0]) for k in range(4000)]
+    docs = spark.createDataFrame([*rows, (4000, "word " * 10, "en", "new")], "doc_id long, text string, lang string, source string")
+    got = source_mixing.mixed_sample(docs, kept=0.8).toPandas()
+    assert got.probability.max() <= 1 and got.probability[got.source == "new"].tolist() == pytest.approx([1])
+    assert got.probability.mean() == pytest.approx(0.8, abs=0.001)
+    a, b = (got.probability[got.source == s].sum() for s in "ab")
+    assert a / b == pytest.approx(3 ** 0.8, rel=0.001)
+
+
 def test_sampling_keeps_every_row_and_repeats_its_choice(spark, texts):
     docs = table(spark, texts)
     got = source_mixing.mixed_sample(docs.unionByName(docs))
