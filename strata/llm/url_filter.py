@@ -3,7 +3,8 @@
 Every host has a tree of path segments. Segments that vary from page to page (numbers, hex ids, or rare values
 among many) become wildcards. Sibling templates whose share of bad pages does not differ
 statistically are merged. A template is rejected if its share of bad pages among the labelled
-ones, smoothed towards the share of all pages, is high.
+ones is high. It is smoothed towards the share of all hosts named with the same bad word, or of all
+pages where the host has none, so that small bad hosts are rejected, too.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ RULES = (
 
 # Words in a host name that mark its pages as bad examples.
 BAD_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
+_BAD_HOST = r"(^|[.-])(" + "|".join(BAD_HOST_WORDS) + r")([.-]|$)"
 
 
 def host_of(url: Column) -> Column:
@@ -72,7 +74,8 @@ def path_templates(pages: DataFrame, many: int = 20, rare: float = 0.05, alike:
     ``bad`` is 1, 0 or null (not labelled). Below a node with more than ``many`` different segments,
     those with less than ``rare`` of its pages become ``*``. Siblings whose bad share lies within
     ``alike`` standard errors of their common share are merged. ``purity`` counts ``prior_pages``
-    pages of the overall bad share beside the template's labelled ones; it is null without any.
+    pages beside the template's labelled ones; it is null without any. They have the bad share of all hosts with
+    the same one of ``BAD_HOST_WORDS``, or the overall one for a host without such a word.
     """
     forms = materialize(pages.groupBy("host", *LEVELS).agg(
         F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("labelled")))
@@ -92,7 +95,12 @@ def path_templates(pages: DataFrame, many: int = 20, rare: float = 0.05, alike:
     # The siblings' common template: the last literal segment as a wildcard.
     tree = materialize(tree.withColumn("template", template).withColumn(
         "family", F.regexp_replace("template", r"[^/*][^/]*((/\*)*)\z", "*$1")))
-    rate = tree.agg(F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).first()[0] or 0.0
+    word = F.regexp_extract("host", _BAD_HOST, 2)
+    sums = tree.groupBy(word.alias("word")).agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")).collect()  # one row for each bad word
+    rate = F.lit(sum(r["bad"] for r in sums) / max(1, sum(r["labelled"] for r in sums)))
+    for r in sums:
+        if r["word"] and r["labelled"]:
+            rate = F.when(word == r["word"], r["bad"] / r["labelled"]).otherwise(rate)
     templates = tree.groupBy("host", "family", "template").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
     families = templates.groupBy("host", "family").agg(F.sum("bad").alias("_b"), F.sum("labelled").alias("_n"))
     share = F.col("_b") / F.greatest("_n", F.lit(1))
@@ -119,7 +127,7 @@ def judged_urls(pages: DataFrame, rules: tuple = RULES, rejected_from: float = 0
     """
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, said = rule_for(F.col("host"), F.col("path"), rules)
-    bad_host = F.col("host").rlike(r"(^|[.-])(" + "|".join(BAD_HOST_WORDS) + r")([.-]|$)")
+    bad_host = F.col("host").rlike(_BAD_HOST)
     parsed = parsed.withColumns({"rule": rule, "said": said}).withColumns({
         "bad": F.when(bad_host | (F.col("said") == "block"), 1).when(F.col("said") == "allow", 0),
         **{name: _segment(F.col("path"), k + 1) for k, name in enumerate(LEVELS)}})

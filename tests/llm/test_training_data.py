@@ -210,6 +210,12 @@ def test_url_rules_and_templates(spark):
     assert {g[3] for g in got[9:]} == {"block"}
 
 
+def test_small_hosts_with_only_bad_pages_are_blocked(spark):
+    urls = [f"http://pills.example.com/en/{k}" for k in range(2)] + [f"http://a.example.net/en/{k}" for k in range(50)] + ["http://b.example.com/en/1"]
+    got = url_filter.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block"] * 2 + ["allow"] * 51
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
