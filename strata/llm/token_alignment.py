@@ -25,8 +25,8 @@ from ..session import materialize
 from .batches import text_slices
 from .pretokens import Remembered, parts_of
 
-SLICE = 512  # documents aligned at once, at most
-REMEMBERED = 120_000  # parts of text whose alignment a Python worker keeps, times two at most
+SLICE = 128  # documents aligned at once, at most
+REMEMBERED = 60_000  # parts of text whose alignment a Python worker keeps, times two at most
 _BYTE_CHARS = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level vocabularies write as themselves
 
 
@@ -68,14 +68,14 @@ class Aligner:
         self._right_bytes = [bytes([int(sp.id_to_piece(i)[3:-1], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode()
                              for i in range(sp.get_piece_size())]
         self._left_sizes, self._right_sizes = (np.array([len(b) for b in t]) for t in (self._left_bytes, self._right_bytes))
+        self._lone = [sp.piece_to_id("▁")]
         self._known = Remembered(self._align, REMEMBERED)
 
     def _right_ids(self, parts: list[str]) -> list[list[int]]:
         """The tokenizer puts a space before each text: it stands for the part's own, or is dropped before a newline."""
         encoded = self._right.encode([p[1:] if p[0] == " " else p for p in parts], num_threads=1)
         # An own space without anything after it is a text that the tokenizer leaves empty.
-        lone = self._right.piece_to_id("▁")
-        return [ids or [lone] if p[0] == " " else ids[1:] for p, ids in zip(parts, encoded)]
+        return [ids or self._lone if p[0] == " " else ids[1:] for p, ids in zip(parts, encoded)]
 
     def _align(self, parts: list[str]) -> Iterator[tuple | None]:
         """``(groups, links, left tokens, right tokens)`` of each part, or None where the tokens don't give its bytes."""
