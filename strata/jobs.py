@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import approx, checks, customers, gold, reports, silver
+from .plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, reconcile, reports,
+                    silver)
 from .plans.warehouse import Warehouse
 from .schemas import BRONZE, SOURCE_FILES
 from .session import materialize, resolve_as_of, warehouse_root
@@ -40,9 +41,10 @@ class Run:
         return self._bronze
 
     @property
-    def silver(self) -> dict[str, DataFrame]:
+    def silver(self) -> "_Silver":
+        """Silver tables, each built only when first used."""
         if self._silver is None:
-            self._silver = silver.build_all(self.bronze, self.as_of)
+            self._silver = _Silver(self)
         return self._silver
 
     @property
@@ -62,6 +64,19 @@ class Run:
         return Warehouse(self.spark, warehouse_root(self.spark, self.source_dir) + "-landing")
 
 
+class _Silver:
+    """Silver tables of one run, built on first access."""
+
+    def __init__(self, run: Run):
+        self.run = run
+        self.tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            self.tables[name] = silver.BUILDS[name](self.run.bronze[name], self.run.as_of)
+        return self.tables[name]
+
+
 class _Gold:
     """Gold tables of one run, built on first access."""
 
@@ -148,6 +163,25 @@ def merge_customer_deliveries(spark: SparkSession, source_dir: str) -> DataFrame
     return stored
 
 
+def delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which extracts each landed delivery holds, whether their headers fit and how many lines will load."""
+    return deliveries.delivery_status(Run(spark, source_dir).landed_lines())
+
+
+def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add all landed deliveries that are new to a warehouse started from the bronze tables; the updated sales fact."""
+    run = Run(spark, source_dir)
+    wh = Warehouse(spark, warehouse_root(spark, source_dir) + "-deliveries")
+    return deliveries.apply_deliveries(wh, run.bronze, run.landed_lines(), run.as_of)
+
+
+def persistent_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate keys of all stored and delivered customers; keys given by earlier runs stay."""
+    run = Run(spark, source_dir)
+    landed, _ = parse_lines(run.landed_lines(), SOURCE_FILES["crm_cust_info"], BRONZE["crm_cust_info"])
+    return customer_keys.assign_customer_keys(run.warehouse().path("gold", "customer_keys"), run.bronze["crm_cust_info"], landed)
+
+
 # Silver ---------------------------------------------------------------------------------------
 
 def _silver_job(table: str):
@@ -371,6 +405,35 @@ def product_cost_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_cost_ranges(Run(spark, source_dir).gold["dim_products"])
 
 
+def margin_at_order_date_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly gross margin per product, each sales line at the cost valid on its order date."""
+    s = Run(spark, source_dir).silver
+    return costing.margin_at_order_date_cost(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def order_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and revenue that were ordered but not yet shipped at the end of each day."""
+    return demand.order_backlog_by_day(Run(spark, source_dir).silver["crm_sales_details"])
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All current products in classes A, B and C by their share of revenue."""
+    g = Run(spark, source_dir).gold
+    return demand.product_abc_classes(g["fact_sales"], g["dim_products"])
+
+
+def forecast_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's monthly units for the next three months, with a backtest over the last six."""
+    run = Run(spark, source_dir)
+    return demand.forecast_product_demand(run.silver["crm_sales_details"], run.as_of)
+
+
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, how much revenue cleaning repaired and how much the gold joins added by matching twice."""
+    run = Run(spark, source_dir)
+    return reconcile.reconcile_sales_layers(run.bronze["crm_sales_details"], run.silver["crm_sales_details"], run.gold["fact_sales"])
+
+
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM customer ids grouped transitively through shared customer numbers."""
     return customers.customer_identity_groups(Run(spark, source_dir).bronze["crm_cust_info"])

@@ -42,6 +42,23 @@ def add_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return numbered.select(key.cast("long").alias(name), *[F.col(c) for c in df.columns])
 
 
+def add_running_total(df: DataFrame, order: list[Column], value: Column, rank: str, total: str) -> DataFrame:
+    """Add ``rank`` (1..N) and ``total``, the sum of ``value`` over all rows up to this one in ``order``.
+
+    Each partition of the sorted table sums its own rows; what the partitions before it hold comes from a table with a
+    row for each partition. ``order`` should make the order total, and ``value`` must be a number without NULLs.
+    """
+    tagged = _sorted_with_ids(df.withColumn("_v", value), order).withColumn("_pid", F.shiftright(F.col("_rid"), _ROW_BITS))
+    parts = tagged.groupBy(F.col("_pid").alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows"),
+                           F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_sum"))
+    here = Window.partitionBy("_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.select("*", F.row_number().over(here).alias("_n"), F.sum("_v").over(here).alias("_s"))
+    return (summed.join(F.broadcast(offsets), F.col("_pid") == F.col("_part"))
+            .select(*df.columns, (F.col("_rows") + F.col("_n")).alias(rank), (F.col("_sum") + F.col("_s")).alias(total)))
+
+
 def next_in_group(df: DataFrame, group: Column, order: list[Column], value: Column, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the next row of the same group in ``order`` (a ``lead``).
 

@@ -136,6 +136,19 @@ def new_build(folder: str) -> str:
     return _join(folder, f"build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
+def finished_builds(spark: SparkSession, folder: str) -> list[str]:
+    """The versions or additions under ``folder`` whose write finished, newest first.
+
+    A finished write leaves a ``_SUCCESS`` file, so stopped or running writes are passed over.
+    """
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = sorted((f.getPath().getName() for f in files), reverse=True)
+    return [_join(folder, n) for n in names if n.startswith("build-") and path_exists(spark, _join(folder, n, "_SUCCESS"))]
+
+
 def newest_build(spark: SparkSession, folder: str) -> str | None:
     """The newest version under ``folder`` whose write finished, or None.
 

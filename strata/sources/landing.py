@@ -18,6 +18,7 @@ from pyspark.sql.types import (DataType, DateType, IntegerType, LongType, String
                                TimestampNTZType)
 
 from ..functions.text import file_kind
+from ..schemas import BRONZE, SOURCE_FILES
 
 _INTEGER = r"\A-?[0-9]+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -58,6 +59,20 @@ def _once(df: DataFrame, *columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def _values(fields: Column, schema: StructType) -> list[Column]:
+    """The typed columns of ``schema`` from a line's fields, by position."""
+    raws = [F.get(fields, i) for i in range(len(schema.fields))]
+    return [F.when(raw != "", _convert(raw, f.dataType)).alias(f.name) for raw, f in zip(raws, schema.fields)]
+
+
+def _reason(fields: Column, schema: StructType) -> Column:
+    """Why a line's fields do not fit ``schema``; NULL when they do."""
+    problems = [F.when((F.get(fields, i) != "") & value.isNull(), F.lit(f"{f.name} does not convert to {f.dataType.simpleString()}"))
+                for i, (f, value) in enumerate(zip(schema.fields, _values(fields, schema)))]
+    width, found = len(schema.fields), F.size(fields)
+    return F.coalesce(F.when(found != width, F.format_string(f"expected {width} fields, found %d", found)), *problems)
+
+
 def parse_lines(lines: DataFrame, kind: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Parse the landed lines of one extract kind by position into ``schema``.
 
@@ -65,24 +80,36 @@ def parse_lines(lines: DataFrame, kind: str, schema: StructType) -> tuple[DataFr
     rejects carry ``file_name``, ``line_no``, ``line`` and ``reason``.
     """
     body = _once(data_lines(lines, kind), F.split(F.col("_text"), ",", -1).alias("_fields"))
-    width = len(schema.fields)
-    values, problems = [], []
-    for i, field in enumerate(schema.fields):
-        raw = F.get(F.col("_fields"), i)
-        value = F.when(raw != "", _convert(raw, field.dataType))
-        values.append(value.alias(field.name))
-        bad = (raw != "") & value.isNull()
-        problems.append(F.when(bad, F.lit(f"{field.name} does not convert to {field.dataType.simpleString()}")))
-    n_fields = F.size(F.col("_fields"))
-    reason = F.when(n_fields != width, F.format_string(f"expected {width} fields, found %d", n_fields))
-    reason = F.coalesce(reason, *problems) if problems else reason
-    parsed = _once(body.select("file_name", "line_no", "line", "_fields"), reason.alias("_reason"), *values)
+    fields = F.col("_fields")
+    parsed = _once(body.select("file_name", "line_no", "line", "_fields"), _reason(fields, schema).alias("_reason"), *_values(fields, schema))
     rows = parsed.where(F.col("_reason").isNull()).select("file_name", "line_no", *[f.name for f in schema.fields])
     rejects = parsed.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
     return rows, rejects
 
 
+def sorted_lines(lines: DataFrame) -> DataFrame:
+    """All landed lines with the table they belong to, judged in one pass over every extract kind.
+
+    Adds ``table_name`` (NULL for files of no known kind), ``text`` (the line without one trailing carriage
+    return), ``fields`` (NULL for headers, empty lines and unknown kinds) and ``reason``, which is
+    NULL for lines that load.
+    """
+    kind = file_kind("file_name")
+    table = F.coalesce(*[F.when(kind == file.lower(), F.lit(t)) for t, file in SOURCE_FILES.items()])
+    named = _once(lines.select("file_name", "line_no", "line"), table.alias("table_name"), F.regexp_replace("line", r"\r\z", "").alias("text"))
+    is_data = F.col("table_name").isNotNull() & (F.col("line_no") != 1) & (F.col("text") != "")
+    split = _once(named, F.when(is_data, F.split("text", ",", -1)).alias("fields"))
+    reasons = [F.when(F.col("table_name") == t, _reason(F.col("fields"), BRONZE[t])) for t in SOURCE_FILES]
+    return _once(split, F.when(F.col("fields").isNotNull(), F.coalesce(*reasons)).alias("reason"))
+
+
+def typed_rows(sorted_rows: DataFrame, table: str) -> DataFrame:
+    """The valid lines of one table from ``sorted_lines``: ``file_name``, ``line_no`` and its typed columns."""
+    valid = (F.col("table_name") == table) & F.col("fields").isNotNull() & F.col("reason").isNull()
+    return sorted_rows.where(valid).select("file_name", "line_no", *_values(F.col("fields"), BRONZE[table]))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -8,7 +8,8 @@ import duckdb
 import pytest
 
 from strata import jobs, operator_jobs
-from strata.plans import approx, checks, customers, gold, reports, silver, warehouse
+from strata.plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, reconcile, reports,
+                          silver, warehouse)
 from strata.schemas import BRONZE
 from strata.sources.landing import landed_rows_sql
 from strata.streaming import daily_totals
@@ -40,6 +41,13 @@ CASES = {
     "product_cost_ranges": reports.PRODUCT_COST_RANGES_SQL,
     "heavy_hitter_products": approx.HEAVY_HITTER_PRODUCTS_SQL,
     "customer_identity_groups": customers.CUSTOMER_IDENTITY_GROUPS_SQL,
+    "apply_deliveries": deliveries.APPLY_DELIVERIES_SQL,
+    "delivery_status": deliveries.DELIVERY_STATUS_SQL,
+    "persistent_customer_keys": customer_keys.PERSISTENT_CUSTOMER_KEYS_SQL,
+    "margin_at_order_date_cost": costing.MARGIN_AT_ORDER_DATE_COST_SQL,
+    "order_backlog_by_day": demand.ORDER_BACKLOG_BY_DAY_SQL,
+    "product_abc_classes": demand.PRODUCT_ABC_CLASSES_SQL,
+    "reconcile_sales_layers": reconcile.RECONCILE_SALES_LAYERS_SQL,
     "merge_customer_deliveries": customers.MERGE_CUSTOMER_DELIVERIES_SQL,
     "csv_scan": SALES_LINES_SQL,
     "stream_sales_extract_ingest": SALES_LINES_SQL,
