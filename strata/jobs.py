@@ -19,7 +19,7 @@ from .plans import (approx, checks, costing, customer_keys, customers, deliverie
 from .plans.warehouse import Warehouse
 from .schemas import BRONZE, SOURCE_FILES
 from .session import materialize, resolve_as_of, warehouse_root
-from .sources.landing import parse_lines, union_all
+from .sources.landing import parse_lines, sorted_lines
 from .sources.tables import read_bronze, read_table
 from .streaming import customer_upserts, daily_totals, sales_ingest
 from .streaming.common import table_stream_path
@@ -118,10 +118,8 @@ def rejected_landed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Gives a data steward the file, line number and text to fix at the source.
     """
-    lines = Run(spark, source_dir).landed_lines()
-    parts = [parse_lines(lines, SOURCE_FILES[t], BRONZE[t])[1].withColumn("table_name", F.lit(t))
-             for t in BRONZE]
-    return union_all(parts).select("table_name", "file_name", "line_no", "line", "reason")
+    return (sorted_lines(Run(spark, source_dir).landed_lines()).where("reason IS NOT NULL")
+            .select("table_name", "file_name", "line_no", "line", "reason"))
 
 
 def _bronze_job(table: str):

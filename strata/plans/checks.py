@@ -130,22 +130,13 @@ def check_product_key_unique(dim_products: DataFrame) -> DataFrame:
 def check_fact_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Facts whose customer or product key finds no dimension row, with all three tables' columns.
 
-    The keys are tested first against the dimensions' distinct keys, so only the (usually few)
-    orphan rows are joined to the full dimension rows.
+    Each dimension is joined once; a fact is kept when one of the joins found no key.
     """
-    cust_keys = dim_customers.select(F.col("customer_key").alias("_ck")).where(F.col("_ck").isNotNull()).distinct()
-    prod_keys = dim_products.select(F.col("product_key").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    cust_keys = cust_keys.withColumn("_c_hit", F.lit(True))
-    prod_keys = prod_keys.withColumn("_p_hit", F.lit(True))
-    marked = left_join(fact, cust_keys, F.col("customer_key"), F.col("_ck"))
-    marked = left_join(marked, prod_keys, F.col("product_key"), F.col("_pk"))
-    orphans = marked.where(F.col("_c_hit").isNull() | F.col("_p_hit").isNull()).select(*fact.columns)
     cust_cols = [c for c in column_names(GOLD["dim_customers"]) if c != "customer_key"]
     prod_cols = [c for c in column_names(GOLD["dim_products"]) if c != "product_key"]
-    cust = dim_customers.select(F.col("customer_key").alias("_ck2"), *cust_cols)
-    prod = dim_products.select(F.col("product_key").alias("_pk2"), *prod_cols)
-    out = left_join(orphans, cust, F.col("customer_key"), F.col("_ck2"))
-    out = left_join(out, prod, F.col("product_key"), F.col("_pk2"))
+    out = left_join(fact, dim_customers.select(F.col("customer_key").alias("_ck"), *cust_cols), F.col("customer_key"), F.col("_ck"))
+    out = left_join(out, dim_products.select(F.col("product_key").alias("_pk"), *prod_cols), F.col("product_key"), F.col("_pk"))
+    out = out.where(F.col("_ck").isNull() | F.col("_pk").isNull())
     return out.select(*fact.columns, *cust_cols, *prod_cols)
 
 

@@ -14,13 +14,14 @@ import datetime as _dt
 import logging
 import time
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import BRONZE, GOLD, GOLD_ORDER, SILVER, SOURCE_FILES, TABLE_ORDER
 from ..sources.csv_files import read_csv_extract
-from ..sources.landing import parse_lines
-from ..session import new_build, newest_build
+from ..sources.landing import REJECT_COLUMNS, parse_lines, sorted_lines, typed_rows
+from ..session import materialize, new_build, newest_build
 from . import gold, silver
 
 _KNOWN_SCHEMAS = {**{("bronze", t): s for t, s in BRONZE.items()},
@@ -148,11 +149,25 @@ class Warehouse:
         return self.spark.createDataFrame(report, "table_name string, rows_loaded bigint")
 
     def load_bronze(self, lines: DataFrame, audit: list | None = None) -> DataFrame:
-        """Load the six extract kinds in order; returns (table_name, rows_loaded, rows_rejected)."""
+        """Load the six extract kinds in order; returns (table_name, rows_loaded, rows_rejected).
+
+        The landed lines are read once and stored by kind, and each table takes its own. If that fails, every table
+        reads the landed lines itself, so those before the one at fault load and the audit names it.
+        """
+        try:
+            by_kind = materialize(sorted_lines(lines).where("fields IS NOT NULL").drop("text"), "table_name")
+        except PySparkException as error:
+            log.warning("reading all landed lines at once failed, loading table by table: %s", error)
+            by_kind = None
         report = []
         for table in TABLE_ORDER:
             with _audited(audit, "bronze", table) as entry:
-                _, loaded, rejected = self.load_bronze_table(lines, table)
+                if by_kind is None:
+                    _, loaded, rejected = self.load_bronze_table(lines, table)
+                else:
+                    rejects = by_kind.where((F.col("table_name") == table) & F.col("reason").isNotNull())
+                    _, rejected = self.replace("bronze", f"{table}_rejects", rejects.select(*REJECT_COLUMNS))
+                    _, loaded = self.replace("bronze", table, typed_rows(by_kind, table).drop("file_name", "line_no"))
                 entry["rows"] = loaded
             report.append((table, loaded, rejected))
         return self.spark.createDataFrame(report, "table_name string, rows_loaded bigint, rows_rejected bigint")

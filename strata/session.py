@@ -110,16 +110,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cut lineage by writing ``df`` as a Parquet table under the checkpoint folder.
 
+    With ``partition_by``, readers that pick values of this column read only their files.
+
     Later stages then read exactly these rows, with column pruning and one job for the write;
     the folder is the cluster's shared checkpoint storage, so the rows survive the loss of an
     executor.
     """
     spark = df.sparkSession
     path = _join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

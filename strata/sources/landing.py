@@ -10,8 +10,6 @@ as it is. Invalid lines are set aside with a reason instead of failing the load.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, IntegerType, LongType, StringType, StructType,
@@ -110,10 +108,6 @@ def typed_rows(sorted_rows: DataFrame, table: str) -> DataFrame:
     return sorted_rows.where(valid).select("file_name", "line_no", *_values(F.col("fields"), BRONZE[table]))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def _duckdb_value(i: int, name: str, dtype: DataType) -> tuple[str, str]:
     """DuckDB expression and validity test of field ``i`` (1-based) of ``parts``."""
     raw = f"parts[{i}]"
