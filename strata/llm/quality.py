@@ -19,6 +19,7 @@ from ..session import materialize
 from .batches import text_slices
 from .languages import held_out
 from .letters import code_points, letter_table
+from .picked import picked_ids, with_texts
 
 PASSAGE = 400
 SLICE = 256  # documents scored at once, at most
@@ -155,10 +156,14 @@ def accepted_documents(docs: DataFrame, model: AttentionScorer | None, at_least:
     return docs.mapInArrow(lambda b: _accept(b, text, model, at_least), docs.schema)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionScorer | None:
-    """Learned from the labels of four fifths of the documents."""
-    marks = labels.select(F.col("doc_id").alias("_id"), "quality").where(~held_out("_id", 5, 0))
-    return learn_quality(docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id")))
+def quality_model(docs: DataFrame, labels: DataFrame, documents: int = 2000) -> AttentionScorer | None:
+    """Learned from ``documents`` of those labelled, but for one fifth that stays unseen.
+
+    The documents are picked by id among those with a label, and only then are their texts read.
+    """
+    marks = labels.select(F.col("doc_id").alias("_id"), "quality").where("quality IS NOT NULL").where(~held_out("_id", 5, 0))
+    picked = picked_ids(docs.select("doc_id").join(marks, F.col("doc_id") == F.col("_id")).select("doc_id", "quality").distinct(), documents)
+    return learn_quality(with_texts(picked, docs), documents)
 
 
 def scored_quality_query(spark: SparkSession, source_dir: str) -> DataFrame:
