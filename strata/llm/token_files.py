@@ -24,20 +24,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, materialize
+from .pretokens import Remembered
 
 MAGIC = b"TOKFRAME"
 SEEK_ENTRY = np.dtype([("doc_id", "<i8"), ("known", "<u4"), ("size", "<u4"), ("tokens", "<u4"), ("crc32", "<u4")])
 SLICE = 1024  # documents encoded at once
-REMEMBERED = 700_000  # words whose ids a Python worker keeps, about 150 MB
+REMEMBERED = 350_000  # words, and words without marks, whose ids a Python worker keeps, times two at most; about 150 MB
 # Python splits words at these four characters; tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+
+
+def _stem(word: str) -> str:
+    """A word of Latin letters without the marks after it, in lower case if it is ASCII; other words unchanged."""
+    stem = word.rstrip(_MARKS)
+    if stem.isascii():
+        return stem.lower() if stem.isalpha() else word
+    # The letter excepted gets a combining mark in lower case, which would join the marks after it.
+    return stem if stem.isalpha() and max(stem) < "\u0250" and "\u0130" not in stem else word
 
 
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that drops white space and never merges across it.
 
     Such a tokenizer gives a text the ids of its words, one after the other, so the ids of
-    frequent words are looked up instead of computed again.
+    frequent words are looked up instead of computed again. If it also ignores case and separates marks from letters,
+    a new word such as "Word," takes the ids of "word" and ",".
     """
 
     def __init__(self, definition: str):
@@ -46,28 +58,36 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self.size = self._tokenizer.get_vocab_size()
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text, which costs less than a call each, and cut its ids at the spaces."""
-        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        places = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded.ids))
-        ends = np.searchsorted(places, np.cumsum([len(w) + 1 for w in words])) * 4
-        ids, begin = np.array(encoded.ids, "<u4").tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self._known[word] = ids[begin:end]
-            begin = end
+        self._known = Remembered(self._learn, REMEMBERED)
+        self._stems = Remembered(self._encode_words, REMEMBERED)
+        whole, word, mark = self._encode_words(["Éa,", "éa", ","])
+        self._cuts = whole == word + mark
+
+    def _learn(self, new: list[str]) -> list[bytes]:
+        stems = [_stem(word) if self._cuts else word for word in new]
+        marks = [word[len(stem):] for word, stem in zip(new, stems)]
+        ids = self._stems.of({*stems, *marks})
+        return [ids[stem] + ids[mark] for stem, mark in zip(stems, marks)]
+
+    def _encode_words(self, new: list[str]) -> list[bytes]:
+        """Encode words as one text, which costs less than a call each, and cut its ids at the spaces."""
+        found = []
+        for words in (new[k:k + 5000] for k in range(0, len(new), 5000)):
+            encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+            places = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded.ids))
+            ends = np.searchsorted(places, np.cumsum([len(w) + 1 for w in words])) * 4
+            ids, begin = np.array(encoded.ids, "<u4").tobytes(), 0
+            for end in ends.tolist():
+                found.append(ids[begin:end])
+                begin = end
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [None if _SEPARATORS.search(text) else text.split() for text in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = list(set().union(*filter(None, split)).difference(self._known))
-        for begin in range(0, len(new), 5000):
-            self._learn(new[begin:begin + 5000])
+        known = self._known.of(set().union(*filter(None, split)))
         return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if words is None
-                else b"".join(map(self._known.__getitem__, words)) for text, words in zip(texts, split)]
+                else b"".join(map(known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
 @lru_cache(maxsize=2)

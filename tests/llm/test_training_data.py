@@ -232,3 +232,21 @@ def test_slices_of_long_texts_keep_all_rows():
     slices = list(text_slices([batch, batch.slice(0, 0)], 0, rows=10, size=100))
     assert pa.Table.from_batches(slices) == pa.Table.from_batches([batch])
     assert max(s.num_rows for s in slices) <= 10 and len(slices) > 40
+
+
+def test_words_with_marks_take_the_ids_of_the_whole_text():
+    import os
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = token_files.WordTokenizer(file.read())
+    r = random.Random(1)
+    odd = ["".join(r.choices("aB'sTé, .!1_~`İßǺǄ़क़̇", k=60)) for _ in range(3000)] + ["it's It'S word's' 's' S'"]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert [np.frombuffer(b, "<u4").tolist() for b in own.encode(odd)] == [plain.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+def test_picked_ids_are_those_with_the_smallest_hashes(spark):
+    from strata.llm.picked import picked_ids
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    got = {r[0] for r in picked_ids(rows, 100).collect()}
+    assert got == {r[0] for r in rows.orderBy(F.xxhash64("doc_id")).limit(100).collect()}
+    assert picked_ids(rows.limit(7), 100).count() == 7 and picked_ids(rows.limit(0), 100).count() == 0
