@@ -3,7 +3,8 @@
 Each arriving row is cleaned by the silver rules and added to a streaming aggregation keyed by
 order date. Its state lives in the stream's checkpoint, so rows arriving late, even long after
 newer dates, still update their day, and a restart resumes the counts without loss or double
-counting. The totals table has one row per day and is rewritten whole after every batch.
+counting. The totals table has one row per day. Every batch writes it as a new build, so results read earlier stay
+readable and a stopped write leaves the last finished totals in place.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..plans.silver import crm_sales_details
 from ..schemas import BRONZE
-from .common import read_or_empty, read_stream, run_available
+from ..session import new_build, newest_build
+from .common import read_stream, run_available
 
 SCHEMA = "order_date date, line_count bigint, total_sales bigint, total_quantity bigint"
 
@@ -40,14 +42,14 @@ def start(spark: SparkSession, source_dir: str, file_glob: str | None, root: str
     raw = read_stream(spark, source_dir, BRONZE["crm_sales_details"], file_glob, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.parquet(new_build(table))
 
     return totals(crm_sales_details(raw, as_of)).writeStream.outputMode("complete").foreachBatch(write)
 
 
 def stored(spark: SparkSession, root: str) -> DataFrame:
-    table, _ = paths(root)
-    return read_or_empty(spark, table, SCHEMA)
+    build = newest_build(spark, paths(root)[0])
+    return spark.createDataFrame([], SCHEMA) if build is None else spark.read.schema(SCHEMA).parquet(build)
 
 
 def run(spark: SparkSession, source_dir: str, file_glob: str | None, root: str, as_of: _dt.datetime,

@@ -61,6 +61,9 @@ def test_daily_totals_count_late_rows_once(spark, scratch, small_dir):
     for i in range(3):
         add(i)
         got = daily_totals.run(spark, f"{folder}/incoming", None, root, AS_OF)
+        if i == 0:
+            early, lines = got, got.agg(F.sum("line_count")).first()[0]
+    assert early.agg(F.sum("line_count")).first()[0] == lines < sales.count()  # still readable after later batches
     cleaned = crm_sales_details(sales, AS_OF)
     want = daily_totals.totals(cleaned)
     assert _bag(got) == _bag(want)
