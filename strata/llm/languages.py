@@ -93,8 +93,9 @@ def best_path(scores: np.ndarray, owner: np.ndarray, texts: int, penalty: float)
     order = np.argsort(-lengths, kind="stable")
     active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     begins = begins[order]
-    came, total = np.zeros(scores.shape, np.int8), np.zeros((texts, scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    number = np.min_scalar_type(-scores.shape[1])  # the smallest type that numbers all languages
+    came, total = np.zeros(scores.shape, number), np.zeros((texts, scores.shape[1]), np.float32)
+    own = np.arange(scores.shape[1], dtype=number)
     for step, n in enumerate(active):
         before, words = total[:n], begins[:n] + step
         best = before.argmax(axis=1)
@@ -102,7 +103,7 @@ def best_path(scores: np.ndarray, owner: np.ndarray, texts: int, penalty: float)
         stays = before >= change[:, None]
         came[words] = np.where(stays, own, best[:, None])
         total[:n] = np.where(stays, before, change[:, None]) + scores[words]
-    path = np.zeros(len(scores), np.int8)
+    path = np.zeros(len(scores), number)
     state = total.argmax(axis=1)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]

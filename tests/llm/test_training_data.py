@@ -250,3 +250,18 @@ def test_picked_ids_are_those_with_the_smallest_hashes(spark):
     got = {r[0] for r in picked_ids(rows, 100).collect()}
     assert got == {r[0] for r in rows.orderBy(F.xxhash64("doc_id")).limit(100).collect()}
     assert picked_ids(rows.limit(7), 100).count() == 7 and picked_ids(rows.limit(0), 100).count() == 0
+
+
+@pytest.mark.parametrize("count", [1, 5, 128, 200])
+def test_best_path_equals_trying_every_language_at_every_word(count):
+    random_scores = np.random.default_rng(count).normal(size=(40, count)).astype(np.float32)
+    owner = np.repeat([0, 2, 3], [25, 14, 1])
+    got = languages.best_path(random_scores, owner, 4, 1.5)
+    for text in (0, 2, 3):
+        rows = random_scores[owner == text]
+        total = np.zeros(count)
+        for row in rows:  # the best total of a path that ends in each language
+            total = np.maximum(total, total.max() - 1.5) + row
+        path = got[owner == text].astype(int)
+        reached = rows[np.arange(len(rows)), path].sum() - 1.5 * np.count_nonzero(np.diff(path))
+        assert path.min() >= 0 and reached == pytest.approx(total.max(), abs=1e-3)
