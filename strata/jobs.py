@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, reconcile, reports,
-                    silver)
+from .plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, profiling, reconcile,
+                    repeat_purchases, reports, silver)
+from .functions.text import file_kind
 from .plans.warehouse import Warehouse
 from .schemas import BRONZE, SOURCE_FILES
 from .session import materialize, resolve_as_of, warehouse_root
@@ -173,6 +174,20 @@ def apply_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.apply_deliveries(wh, run.bronze, run.landed_lines(), run.as_of)
 
 
+def withdraw_landed_file(spark: SparkSession, source_dir: str, file_name: str | None = None) -> DataFrame:
+    """Take one landed file back out of a warehouse that holds all deliveries; the corrected sales fact.
+
+    Without a ``file_name`` it is the latest customer extract.
+    """
+    run = Run(spark, source_dir)
+    lines = run.landed_lines()
+    wh = Warehouse(spark, warehouse_root(spark, source_dir) + "-withdrawals")
+    fact = deliveries.apply_deliveries(wh, run.bronze, lines, run.as_of)
+    if file_name is None:
+        file_name = lines.where(file_kind("file_name") == SOURCE_FILES["crm_cust_info"]).agg(F.max("file_name")).first()[0]
+    return fact if file_name is None else deliveries.withdraw_file(wh, file_name, run.as_of)
+
+
 def persistent_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surrogate keys of all stored and delivered customers; keys given by earlier runs stay."""
     run = Run(spark, source_dir)
@@ -237,6 +252,18 @@ def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.publish_gold_views()
 
 
+def live_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the published sales fact shows after silver was reloaded from landed extracts, without publishing again."""
+    run = Run(spark, source_dir)
+    wh = Warehouse(spark, warehouse_root(spark, source_dir) + "-live")
+    wh.load_silver(run.bronze, run.as_of, gold_next=True)
+    wh.load_gold({t: wh.read("silver", t) for t in BRONZE})
+    wh.publish_gold_views(follow=True)
+    wh.load_bronze(run.landed_lines())
+    wh.load_silver({t: wh.read("bronze", t) for t in BRONZE}, run.as_of)
+    return spark.table("gold.fact_sales")
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole load from landed extracts to gold; one audit row per table written."""
     run = Run(spark, source_dir)
@@ -333,7 +360,7 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     run = Run(spark, source_dir)
     wh = run.warehouse()
-    wh.load_silver(run.bronze, run.as_of)
+    wh.load_silver(run.bronze, run.as_of, gold_next=True)
     stored_silver = {t: wh.read("silver", t) for t in BRONZE}
     wh.load_gold(stored_silver)
     stored_gold = {t: wh.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")}
@@ -437,6 +464,24 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_identity_groups(Run(spark, source_dir).bronze["crm_cust_info"])
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per person, merged from all customer ids registered for them, with orders and revenue counted once."""
+    run = Run(spark, source_dir)
+    return customers.customer_master(customers.customer_identity_groups(run.bronze["crm_cust_info"]),
+                                     run.gold["dim_customers"], run.silver["crm_sales_details"])
+
+
+def repeat_purchase_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer orders again within 90 days, with a backtest over the last 90."""
+    run = Run(spark, source_dir)
+    return repeat_purchases.repeat_purchase_forecast(run.silver["crm_sales_details"], run.as_of.date())
+
+
+def profile_source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, padded and distinct values and the range of every column of the six source tables."""
+    return profiling.profile_columns(Run(spark, source_dir).bronze)
+
+
 # Streams --------------------------------------------------------------------------------------
 
 def stream_sales_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

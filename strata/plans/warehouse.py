@@ -24,6 +24,8 @@ from ..sources.landing import REJECT_COLUMNS, parse_lines, sorted_lines, typed_r
 from ..session import materialize, new_build, newest_build
 from . import gold, silver
 
+FOLLOWS = "strata.follows"  # on a published gold table: the root of the warehouse whose loads move it
+
 _KNOWN_SCHEMAS = {**{("bronze", t): s for t, s in BRONZE.items()},
                   **{("silver", t): s for t, s in SILVER.items()},
                   **{("gold", t): s for t, s in GOLD.items()}}
@@ -96,7 +98,8 @@ class Warehouse:
     def publish(self, layer: str, table: str, schema=None) -> None:
         """Name a stored table ``<layer>.<table>`` in the catalog, pointing at its newest build.
 
-        Loads leave published names alone: a name keeps its rows until it is published again.
+        Loads leave published names alone: a name keeps its rows until it is published again, except for gold names
+        that follow their warehouse (see ``publish_gold_views``).
 
         With ``schema`` given the catalog entry is created without reading the files.
         """
@@ -175,20 +178,29 @@ class Warehouse:
     # Silver -------------------------------------------------------------------------------
 
     def load_silver(self, bronze: dict[str, DataFrame], as_of: _dt.datetime,
-                    audit: list | None = None) -> DataFrame:
-        """Rebuild the six silver tables in order with one load time; returns row counts."""
+                    audit: list | None = None, gold_next: bool = False) -> DataFrame:
+        """Rebuild the six silver tables in order with one load time; returns row counts.
+
+        If the published gold names follow this warehouse, gold is then rebuilt, so that they show the new silver.
+        Callers that load gold themselves next say so with ``gold_next``.
+        """
         report = []
         for table in TABLE_ORDER:
             with _audited(audit, "silver", table) as entry:
                 _, n = self.replace("silver", table, silver.BUILDS[table](bronze[table], as_of))
                 entry["rows"] = n
             report.append((table, n))
+        if not gold_next and self.gold_names_follow():
+            self.load_gold({t: self.written["silver", t] for t in TABLE_ORDER})
         return self.spark.createDataFrame(report, "table_name string, rows_written bigint")
 
     # Gold ---------------------------------------------------------------------------------
 
     def load_gold(self, silver_tables: dict[str, DataFrame], audit: list | None = None) -> DataFrame:
-        """Store both dimensions, then the fact built on the stored dimensions."""
+        """Store both dimensions, then the fact built on the stored dimensions.
+
+        Published gold names that follow this warehouse are moved to the new tables once all three are stored.
+        """
         report = []
         stored = {}
         builders = {
@@ -205,6 +217,8 @@ class Warehouse:
                 stored[table], n = self.replace("gold", table, builders[table]())
                 entry["rows"] = n
             report.append((table, n))
+        if self.gold_names_follow():
+            self.publish_gold_views(follow=True)
         return self.spark.createDataFrame(report, "table_name string, rows_written bigint")
 
     # Whole load ---------------------------------------------------------------------------
@@ -218,7 +232,7 @@ class Warehouse:
         audit: list[tuple] = []
         try:
             self.load_bronze(lines, audit)
-            self.load_silver({t: self.written["bronze", t] for t in TABLE_ORDER}, as_of, audit)
+            self.load_silver({t: self.written["bronze", t] for t in TABLE_ORDER}, as_of, audit, gold_next=True)
             self.load_gold({t: self.written["silver", t] for t in TABLE_ORDER}, audit)
         except Exception as exc:
             self._store_audit(audit, as_of)
@@ -238,11 +252,28 @@ class Warehouse:
         rows += [("gold", t, self.read("gold", t).count()) for t in GOLD_ORDER]
         return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
-    def publish_gold_views(self) -> DataFrame:
-        """Name the stored gold tables in layer ``gold``; one row per published column."""
+    def gold_names_follow(self) -> bool:
+        """Whether all three gold names are published from this warehouse and follow its loads."""
+        for table in GOLD_ORDER:
+            if not self.spark.catalog.tableExists(f"gold.{table}"):
+                return False
+            properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES gold.{table}").collect()}
+            if properties.get(FOLLOWS) != self.root:
+                return False
+        return True
+
+    def publish_gold_views(self, follow: bool = False) -> DataFrame:
+        """Name the stored gold tables in layer ``gold``; one row per published column.
+
+        With ``follow`` the names keep up with later loads: after silver or gold is loaded again, they show the new rows. They
+        are moved one after the other, so a query that starts in between may see two loads side by side.
+        """
         rows = []
         for table in GOLD_ORDER:
-            self.publish("gold", table)
+            self.publish("gold", table, GOLD[table])
+            if follow:
+                root = self.root.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE gold.{table} SET TBLPROPERTIES ('{FOLLOWS}' = '{root}')")
             schema = self.spark.table(f"gold.{table}").schema
             rows += [(table, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
         return self.spark.createDataFrame(rows, "view_name string, ordinal int, column_name string, data_type string")
@@ -302,6 +333,7 @@ def _load_sql() -> dict[str, str]:
         + [f"SELECT 'silver', '{t}', (SELECT count(*) FROM silver_{t})" for t in TABLE_ORDER]
         + [f"SELECT 'gold', '{t}', (SELECT count(*) FROM gold_{t})" for t in GOLD_ORDER])
     out["reload_after_failure"] = "WITH " + landed_bronze + ",\n" + GOLD_CTES + "\n" + " UNION ALL ".join(counts)
+    out["live_gold_views"] = "WITH " + landed_bronze + ",\n" + GOLD_CTES + "\nSELECT * FROM gold_fact_sales"
     views = []
     for t in GOLD_ORDER:
         views += [f"SELECT '{t}' AS view_name, {i + 1} AS ordinal, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type"

@@ -72,6 +72,24 @@ def test_deliveries_add_up_in_any_order_and_only_once(spark, scratch, first):
     assert [(f[0], f[2]) for f in fact] == [("SO1", 1), ("SO1", 2), ("SO2", 3), ("SO2", 3), ("SO3", 1), ("SO3", 2)]
 
 
+def test_a_withdrawn_file_leaves_no_trace_and_stays_out(spark, scratch, first):
+    wh, without = Warehouse(spark, str(scratch / "withdrawn")), Warehouse(spark, str(scratch / "never_landed"))
+    early = {f: FILES[f] for f in list(FILES)[:4]}
+    name = "in/b2/erp/CUST_AZ12.csv"  # replaced the stored birth date of customer 1
+    deliveries.apply_deliveries(wh, first, landed(spark, early), AS_OF)
+    got = deliveries.withdraw_file(wh, name, AS_OF)
+    want = deliveries.apply_deliveries(without, first, landed(spark, {f: lines for f, lines in early.items() if f != name}), AS_OF)
+    assert rows(got) == rows(want) and rows(wh.read("gold", "dim_customers")) == rows(without.read("gold", "dim_customers"))
+    assert [c[8] for c in rows(wh.read("gold", "dim_customers"))] == [day("1980-01-01"), None]
+    build = wh.current("gold", "fact_sales")
+    for again in (name, "in/b9/never/landed.csv"):
+        deliveries.withdraw_file(wh, again, AS_OF)
+    assert wh.current("gold", "fact_sales") == build
+    deliveries.apply_deliveries(wh, first, landed(spark, FILES), AS_OF)
+    deliveries.apply_deliveries(without, first, landed(spark, {f: lines for f, lines in FILES.items() if f != name}), AS_OF)
+    assert rows(wh.read("bronze", "erp_cust_az12")) == rows(without.read("bronze", "erp_cust_az12"))
+
+
 def test_a_stopped_delivery_is_repeated_and_adds_nothing_twice(spark, scratch, first, monkeypatch):
     wh, lines = Warehouse(spark, str(scratch / "deliveries_stopped")), landed(spark, FILES)
     deliveries.apply_deliveries(wh, first, lines.where("file_name like 'in/b1/%'"), AS_OF)

@@ -8,8 +8,8 @@ import duckdb
 import pytest
 
 from strata import jobs, operator_jobs
-from strata.plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, reconcile, reports,
-                          silver, warehouse)
+from strata.plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, profiling, reconcile,
+                          reports, silver, warehouse)
 from strata.schemas import BRONZE
 from strata.sources.landing import landed_rows_sql
 from strata.streaming import daily_totals
@@ -41,7 +41,10 @@ CASES = {
     "product_cost_ranges": reports.PRODUCT_COST_RANGES_SQL,
     "heavy_hitter_products": approx.HEAVY_HITTER_PRODUCTS_SQL,
     "customer_identity_groups": customers.CUSTOMER_IDENTITY_GROUPS_SQL,
+    "customer_master": customers.CUSTOMER_MASTER_SQL,
+    "profile_source_columns": profiling.PROFILE_SOURCE_COLUMNS_SQL,
     "apply_deliveries": deliveries.APPLY_DELIVERIES_SQL,
+    "withdraw_landed_file": deliveries.WITHDRAW_LANDED_FILE_SQL,
     "delivery_status": deliveries.DELIVERY_STATUS_SQL,
     "persistent_customer_keys": customer_keys.PERSISTENT_CUSTOMER_KEYS_SQL,
     "margin_at_order_date_cost": costing.MARGIN_AT_ORDER_DATE_COST_SQL,
