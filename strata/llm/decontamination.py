@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-MASKS = ("1101101", "110010101")
+# Wherever 3 of 15 words are replaced, at least one of these still fits; so no passage that the comparison accepts is missed.
+MASKS = ("110111", "1101101", "110010101")
+# The same for shorter items, down to five words, of which every fifth is replaced.
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
 BROADCAST_SEEDS = 1_000_000  # about 50 MB as a hash table; a larger benchmark is joined by shuffle
 
 
@@ -25,14 +28,14 @@ def _words(text: Column) -> Column:
 def _seeds(df: DataFrame, keys: list[str], masks: tuple[str, ...]) -> DataFrame:
     """``keys``, ``at`` (word position) and ``seed``, for every mask at every position of ``words``."""
     ones = [[k for k, bit in enumerate(mask) if bit == "1"] for mask in masks]
-    last = max(map(len, masks)) - 1
     length = F.greatest(F.size("words"), F.lit(1))
     # One row a position, with the words that any mask looks at beside each other.
     beside = F.arrays_zip(F.sequence(F.lit(0), length - 1).alias("at"),
-                          *[F.slice("words", k + 1, length).alias(f"w{k}") for k in sorted({last, *sum(ones, [])})])
-    placed = df.select(*keys, F.inline(beside)).where(F.col(f"w{last}").isNotNull())
-    hashes = [F.xxhash64(F.lit(mask), *[f"w{k}" for k in shifts]) for mask, shifts in zip(masks, ones)]
-    return placed.select(*keys, "at", F.explode(F.array(*hashes)).alias("seed"))
+                          *[F.slice("words", k + 1, length).alias(f"w{k}") for k in sorted({*sum(ones, [])})])
+    placed = df.select(*keys, F.inline(beside))
+    # A mask that reaches past the last word gives no seed.
+    hashes = [F.when(F.col(f"w{shifts[-1]}").isNotNull(), F.xxhash64(F.lit(mask), *[f"w{k}" for k in shifts])) for mask, shifts in zip(masks, ones)]
+    return placed.select(*keys, "at", F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
 
 def _agreement(window: int) -> tuple[Column, Column]:
@@ -45,22 +48,27 @@ def _agreement(window: int) -> tuple[Column, Column]:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-                       window: int = 15, agreement: float = 0.8) -> DataFrame:
+                       short_masks: tuple[str, ...] = SHORT_MASKS, window: int = 15, agreement: float = 0.8) -> DataFrame:
     """``(doc_id, item_id, start, agreeing, compared)`` for every document that holds a benchmark passage.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. A passage counts if at
     least ``agreement`` of ``window`` neighbouring words of the item (all words of a shorter item)
     stand in the document in the same places. ``start`` is the word position in the document
     where the item would begin; it is negative if only a later part is there. A document that
-    holds an item several times has one row for it, the best and then the first. Texts shorter than the longest mask, null
-    ones among them, have no seeds and no rows. Repeated rows give one result. Other columns are
-    not read.
+    holds an item several times has one row for it, the best and then the first. Items under five words have no rows, since clean text holds such
+    phrases by chance; neither have null texts, and documents or items without an id. Repeated rows give one result. Other
+    columns are not read. Items shorter than ``window`` are looked up by ``short_masks``, which documents are only hashed with if there are any.
     """
-    items = materialize(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct())
-    known = materialize(_seeds(items, ["item_id"], masks).withColumnsRenamed({"at": "item_at", "seed": "item_seed"}))
+    items = materialize(benchmark.select("item_id", _words(F.col("text")).alias("words")).where("item_id IS NOT NULL AND size(words) >= 5").distinct())
+    known = _seeds(items.where(F.size("words") >= window), ["item_id"], masks)
+    short = items.where(F.size("words") < window)
+    if not short.isEmpty():
+        known = known.unionByName(_seeds(short, ["item_id"], short_masks))
+        masks = (*masks, *short_masks)
+    known = materialize(known.withColumnsRenamed({"at": "item_at", "seed": "item_seed"}))
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     hits = materialize(
         _seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], masks).join(known, F.col("seed") == F.col("item_seed"))
         .select(F.col("doc_id").alias("_doc"), F.col("item_id").alias("_item"), (F.col("at") - F.col("item_at")).alias("shift"))

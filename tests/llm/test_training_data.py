@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import hashlib
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,23 @@ def test_benchmark_found_despite_replaced_words(spark):
     assert set(got) == {0, 1} and got[0].start == 50 and got[1].start == 1 and got[0].agreeing == 15
 
 
+def test_every_accepted_pattern_of_replaced_words_is_found(spark):
+    """All ways to replace words of items of 5 to 16 words, against a comparison at every place."""
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in (4, 5, 8, 9, 10, 14, 15, 16)}
+    texts, want = [], set()
+    for n, item in items.items():
+        for bad in combinations(range(n), min(3, n // 5 + (n < 15))):  # for shorter items one word more than is accepted, too
+            for replaced in {bad, bad[1:]}:
+                changed = ["other" if k in replaced else w for k, w in enumerate(item)]
+                windows = [changed[k:k + 15] for k in range(max(1, n - 14))]
+                if n >= 5 and max(sum(w != "other" for w in part) / len(part) for part in windows) >= 0.8:
+                    want.add((len(texts), n))
+                texts.append(" ".join(["before", *changed, "after"]))
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()] + [(None, "a b c d e f")], "item_id long, text string")
+    got = decontamination.benchmark_overlaps(table(spark, [*texts, "a b c d e f"]), bench).select("doc_id", "item_id").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 455
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, texts, tmp_path):
     import os
     name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
