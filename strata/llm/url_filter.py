@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-LEVELS = ("s1", "s2", "s3", "s4")  # deeper segments do not tell templates apart
+LEVELS = ("s1", "s2", "s3", "s4", "rest")  # the last holds all deeper segments together
 
 # (host, path, verdict): a rule holds for its host and all subdomains, for paths that start so.
 RULES = (
@@ -53,10 +53,19 @@ def rule_for(host: Column, path: Column, rules: tuple = RULES) -> tuple[Column,
     return name, verdict
 
 
-def _segment(path: Column, level: int) -> Column:
-    """The segment at ``level``, ``*`` if it is an id by its form; empty past the end."""
-    part = F.coalesce(F.get(F.split(path, "/"), F.lit(level)), F.lit(""))
-    return F.when(part.rlike(r"\A[0-9a-fA-F-]*[0-9][0-9a-fA-F-]*(\.\w+)?\z"), "*").otherwise(part)
+def _segments(path: Column) -> dict[str, Column]:
+    """The path by ``LEVELS``, with ``*`` for each segment that is an id by its form; levels past the end are empty."""
+    named = lambda part: F.when(part.rlike(r"\A[0-9a-fA-F-]*[0-9][0-9a-fA-F-]*(\.\w+)?\z"), "*").otherwise(part)
+    parts = F.split(path, "/")  # the first is what stands before the leading slash
+    single = {name: F.coalesce(named(F.get(parts, F.lit(k))), F.lit("")) for k, name in enumerate(LEVELS[:-1], 1)}
+    return single | {LEVELS[-1]: F.array_join(F.transform(F.slice(parts, len(LEVELS) + 1, F.greatest(F.size(parts), F.lit(1))), named), "/")}
+
+
+def junk_page(html: Column, marks: float = 0.2) -> Column:
+    """1 if at least ``marks`` of the page's words, outside its tags, hold no letter or digit, else 0; null without any word."""
+    text = F.regexp_replace(html, "<[^>]*>", " ")
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    return F.when(words > 0, (F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]++(?!\S)")) >= words * marks).cast("int"))
 
 
 def _on(names: list[str]) -> Column:
@@ -69,7 +78,7 @@ def _prefixed(df: DataFrame, names: list[str]) -> DataFrame:
 
 def path_templates(pages: DataFrame, many: int = 20, rare: float = 0.05, alike: float = 1.96,
                    prior_pages: float = 5.0) -> DataFrame:
-    """``(host, s1..s4, template, purity)`` for each path form in ``pages`` (``host``, ``s1..s4``, ``bad``).
+    """``(host, *LEVELS, template, purity)`` for each path form in ``pages`` (``host``, ``LEVELS``, ``bad``).
 
     ``bad`` is 1, 0 or null (not labelled). Below a node with more than ``many`` different segments,
     those with less than ``rare`` of its pages become ``*``. Siblings whose bad share lies within
@@ -117,20 +126,22 @@ def path_templates(pages: DataFrame, many: int = 20, rare: float = 0.05, alike:
             .select("host", *LEVELS, F.col("branch").alias("template"), "purity"))
 
 
-def judged_urls(pages: DataFrame, rules: tuple = RULES, rejected_from: float = 0.8) -> DataFrame:
+def judged_urls(pages: DataFrame, rules: tuple = RULES, rejected_from: float = 0.8, bad: Column | None = None) -> DataFrame:
     """``(page_id, host, path, rule, verdict, template, purity)``, one row for each row of ``pages``.
 
     ``pages`` has ``page_id`` and ``url``. The rule's verdict holds where one fits. Elsewhere a page is
     blocked if the bad share of its path template is at least ``rejected_from``. Pages under a
-    rule, and pages of hosts named with one of ``BAD_HOST_WORDS``, are the labelled examples. A
+    rule, and pages of hosts named with one of ``BAD_HOST_WORDS``, are labelled examples. ``bad``, an expression over ``pages`` such as
+    ``junk_page``, labels the others with 1 or 0, so that parts of one host can differ. A
     null url, or one without ``://``, has an empty host and path. Other columns are not read.
     """
-    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    marked = F.lit(None) if bad is None else bad
+    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), marked.cast("int").alias("marked"))
     rule, said = rule_for(F.col("host"), F.col("path"), rules)
     bad_host = F.col("host").rlike(_BAD_HOST)
     parsed = parsed.withColumns({"rule": rule, "said": said}).withColumns({
-        "bad": F.when(bad_host | (F.col("said") == "block"), 1).when(F.col("said") == "allow", 0),
-        **{name: _segment(F.col("path"), k + 1) for k, name in enumerate(LEVELS)}})
+        "bad": F.when(bad_host | (F.col("said") == "block"), 1).when(F.col("said") == "allow", 0).otherwise(F.col("marked")),
+        **_segments(F.col("path"))})
     keys = ["host", *LEVELS]
     templates = _prefixed(materialize(path_templates(parsed.select(*keys, "bad"))), keys)
     learned = F.when(F.col("purity") >= rejected_from, "block").otherwise("allow")
@@ -139,5 +150,5 @@ def judged_urls(pages: DataFrame, rules: tuple = RULES, rejected_from: float = 0
 
 
 def judged_urls_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The verdict on the address of every page."""
-    return judged_urls(spark.read.parquet(f"{source_dir}/pages.parquet"))
+    """The verdict on the address of every page, learned from what the pages hold."""
+    return judged_urls(spark.read.parquet(f"{source_dir}/pages.parquet"), bad=junk_page(F.col("html")))

@@ -228,6 +228,20 @@ def test_url_rules_and_templates(spark):
     assert {g[3] for g in got[9:]} == {"block"}
 
 
+def test_a_host_is_blocked_only_where_its_pages_are_junk(spark):
+    """Made-up pages that differ at the sixth path segment; the last of each kind has no text of its own."""
+    junk, good = "<p>a | b | c | d <i>|</i></p>", "<p>It's - mostly - plain text, with only a few marks in it, as one would expect.</p>"
+    page = lambda k, kind: f"http://a.example.com/one/two/2024/01/{k}/{kind}/{k * 7}"
+    rows = [(page(k, kind), None if k == 39 else html) for k in range(40) for kind, html in (("offers", junk), ("news", good))]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    learned = url_filter.judged_urls(pages, bad=url_filter.junk_page(F.col("html"))).orderBy("page_id").collect()
+    assert [r.verdict for r in learned] == ["block", "allow"] * 40
+    assert {r.template for r in learned} == {"one/two/*/*/*/offers/*", "one/two/*/*/*/news/*"}
+    assert {r.verdict for r in url_filter.judged_urls(pages).collect()} == {"allow"}
+    marks = spark.createDataFrame([(None,), ("",), ("<br>",), ("||| a",), ("one two",)], "html string").select(url_filter.junk_page(F.col("html")))
+    assert [r[0] for r in marks.collect()] == [None, None, None, 1, 0]
+
+
 def test_small_hosts_with_only_bad_pages_are_blocked(spark):
     urls = [f"http://pills.example.com/en/{k}" for k in range(2)] + [f"http://a.example.net/en/{k}" for k in range(50)] + ["http://b.example.com/en/1"]
     got = url_filter.judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
