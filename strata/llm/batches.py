@@ -38,7 +38,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int, rows: int, size:
     A longer text has a slice almost to itself, so memory follows the longest text and not the number of long ones.
     """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.string())), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.binary())), 0).to_numpy(zero_copy_only=False)
         reached = (np.cumsum(lengths + -(-size // rows)) - 1) // size
         starts = np.flatnonzero(np.diff(reached, prepend=-1)).tolist()
         for begin, end in zip(starts, [*starts[1:], batch.num_rows]):

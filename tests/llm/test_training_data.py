@@ -159,17 +159,80 @@ def test_word_statistics_and_model_scores(spark, texts):
         assert row.score < 0
 
 
-def test_model_chances_sum_to_one_and_do_not_look_ahead():
+def pair_model(learned, size):
+    """A model whose pair counts leave out the pairs that stand only once."""
+    targets, follows, _ = causal_model.blocks_of(learned, size - 1)
+    pairs, n = np.unique(causal_model.pairs_of(targets, follows, size), return_counts=True)
+    counts = causal_model.PairCounts(pairs[n > 1], n[n > 1], np.bincount(pairs // size, n, size + 1), np.bincount(pairs % size, minlength=size))
+    model = causal_model.CausalModel(counts)
+    model.fit(targets, follows, steps=30)
+    return model
+
+
+@pytest.fixture(scope="module")
+def model():
     learned = np.random.default_rng(1).integers(0, 299, 3000) ** 2 // 299
-    model = causal_model.CausalModel(*causal_model.blocks_of([learned, learned[:5]], 299)[:2], 300)
-    ids = [np.arange(40) % 7]
-    targets, follows, _ = causal_model.blocks_of(ids, 299)
+    return pair_model([learned, learned[:5]], 300)
+
+
+def test_model_chances_sum_to_one_and_do_not_look_ahead(model):
+    targets, follows, _ = causal_model.blocks_of([np.arange(40) % 7], 299)
     at_end = lambda k: model.log_chances(np.where(np.arange(48).reshape(3, 16) == 40, k, targets), follows)
     before, every = at_end(-1), np.array([at_end(k) for k in range(300)])
     assert np.exp(every[:, 2] - before[2]).sum() == pytest.approx(1, abs=1e-4)
     assert np.allclose(every[:, :2], before[:2])
 
 
+def test_model_scores_equal_a_walk_over_every_place(model, monkeypatch):
+    monkeypatch.setattr(causal_model, "ROWS", 2)
+    ids = [np.random.default_rng(k).integers(0, 40, n) for k, n in enumerate([70, 0, 16, 5])]
+    targets, follows, owner = causal_model.blocks_of(ids, 299)
+    got = np.bincount(owner, model.log_chances(targets, follows))
+    p, counts, kind = model.p, model.pairs, model.kind_of
+    for text, score in zip(ids, got):
+        seen, expected = [300, *text, 299], 0.0  # the start of the text is no place to copy from
+        for t in range(1, len(seen)):
+            last, gate, copied = seen[t - 1], np.exp(p["gate"][kind[seen[t - 1]]]), 0.0
+            total = gate
+            for j in range(max(1, (t - 1) // 16 * 16 - 15), t):
+                match = (p["embed"][kind[last]] @ p["query"]) @ (p["embed"][kind[seen[j - 1]]] @ p["key"]) / 4
+                weight = np.exp(match + p["near"][t - j] + p["same"][0] * (seen[j - 1] == last))
+                total += weight
+                copied += weight * (seen[j] == seen[t])
+            expected += np.log((copied + gate * counts.chances(np.array([last]), np.array([seen[t]]))[0]) / total)
+        assert score == pytest.approx(expected, rel=1e-4)
+
+
+def test_attention_gradients_equal_small_steps(model):
+    targets, follows, _ = causal_model.blocks_of([np.arange(60) % 9], 299)
+    before = causal_model.pairs_of(np.abs(targets), follows, 300).reshape(targets.shape) // 300
+    chance = np.where(targets >= 0, model.pairs.chances(before, np.abs(targets)), 1).astype(np.float32)
+    slopes = model.gradients(targets, before, follows, chance)
+    loss = lambda: -model.log_chances(targets, follows).sum() / (targets >= 0).sum()
+    for name, at in (("same", 0), ("gate", model.kind_of[3]), ("near", 9), ("query", (2, 3)), ("key", (1, 4)), ("embed", (model.kind_of[3], 5))):
+        kept, ends = model.p[name][at], []
+        for step in (0.02, -0.02):
+            model.p[name][at] = kept + step
+            ends.append(loss())
+        model.p[name][at] = kept
+        assert slopes[name][at] == pytest.approx((ends[0] - ends[1]) / 0.04, abs=2e-4, rel=0.03)
+
+
+def test_pairs_are_counted_over_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(text_probability, "PAIRS", 3)
+    texts = [[1, 2, 1, 2, 1, 2, 3], [1, 2], []]
+    counts = text_probability.pair_counts(spark.createDataFrame([(np.array(t, "<u4").tobytes(),) for t in texts], "ids binary"), 6)
+    assert counts.pairs[:-1].tolist() == [1 * 6 + 2, 2 * 6 + 1, 6 * 6 + 1] and counts.counts[:-1].tolist() == [4, 2, 2]
+    assert counts.totals.tolist() == [1, 4, 4, 1, 1, 1, 3]  # at least 1
+    assert np.allclose(counts.any, np.array([1, 3, 2, 2, 1, 4]) / 13)
+
+
+def test_words_are_told_apart_by_bytes_without_case():
+    hashes, counts = text_probability._word_hashes(["Ab aB\x0bb\u00e9", "", "  ", "b\u00c9 ab \x1cab", "a"])
+    assert counts.tolist() == [3, 0, 0, 3, 1]
+    assert hashes[0] == hashes[1] == hashes[4] and len(set(hashes.tolist())) == 5
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     english, german = "the house of the king and the queen with that thing ", "der hund und die katze nicht mit einer schönen straße "
     learn = spark.createDataFrame([(k, t * 5, lang) for k, (t, lang) in enumerate([(english, "en"), (german, "de"), ("привет мир это русский текст ", "ru")] * 3)],
