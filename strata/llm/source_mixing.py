@@ -108,7 +108,7 @@ def mixed_sample(docs: DataFrame, topic: Column | None = None, exponents: dict[s
     shares tempered by ``exponents``. About ``kept`` of the tokens are sampled; the smaller it is, the closer
     targets far from the natural shares are met. Tokens are the pieces between spaces; a null or empty text
     has none, and is kept if its cell has no tokens at all. Null is a value of its own in each
-    attribute. The choice depends only on ``doc_id`` and ``seed``, so repeated rows share it and a
+    attribute. The choice depends only on ``doc_id`` and ``seed``, so repeated rows share it, as do all rows without an id, and a
     task that runs again decides alike.
     """
     exponents = exponents or {"source": 0.8, "lang": 0.9, "topic": 1.0}
@@ -118,13 +118,16 @@ def mixed_sample(docs: DataFrame, topic: Column | None = None, exponents: dict[s
     cells = materialize(tagged.groupBy(*names).agg(F.sum(tokens).alias("tokens")))
     targets = targets or {name: tempered_shares(cells, name, power) for name, power in exponents.items()}
     factor = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens"))
-    raked = materialize(raked_cells(cells, targets, kept=kept).select(*[F.col(n).alias(f"_{n}") for n in names], factor.alias("_factor")))
-    cell = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names])
+    mark = "_"
+    while any(name.startswith(mark) for name in docs.columns):
+        mark += "_"  # names of the joined columns that clash with none of the documents'
+    raked = materialize(raked_cells(cells, targets, kept=kept).select(*[F.col(n).alias(mark + n) for n in names], factor.alias(f"{mark}factor")))
+    cell = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(mark + n)) for n in names])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
     return (tagged.join(raked, cell, "left")
-            .withColumn("probability", F.coalesce("_factor", F.lit(1.0)))
+            .withColumn("probability", F.coalesce(f"{mark}factor", F.lit(1.0)))
             .withColumn("sampled", draw < F.col("probability"))
-            .drop("_factor", *[f"_{n}" for n in names]))
+            .drop(f"{mark}factor", *[mark + n for n in names]))
 
 
 def mixed_sample_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -280,6 +280,16 @@ def test_sampling_keeps_every_row_and_repeats_its_choice(spark, texts):
     assert set(docs.columns) < set(got.columns)
 
 
+def test_sampling_keeps_columns_of_any_name(spark, texts):
+    docs = table(spark, texts)
+    extra = docs.withColumns({name: F.lit(7) for name in ("_source", "_factor", "__lang", "weight", "tokens")})
+    got = source_mixing.mixed_sample(extra)
+    assert got.columns == [*extra.columns, "topic", "probability", "sampled"]
+    assert got.where("_source = 7 and _factor = 7 and __lang = 7 and weight = 7 and tokens = 7").count() == len(texts)
+    wanted = source_mixing.mixed_sample(docs).select("doc_id", "sampled").collect()
+    assert sorted(map(tuple, got.select("doc_id", "sampled").collect())) == sorted(map(tuple, wanted))
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.Example.NET/en/1", "https://b.net/x?y", "http://c.example.com/de/1#a", "http://org/fr/", "http://x.org/en/1", "no scheme", None,
             "http://evilnet/", "http://b.net?x"] + [f"http://casino.example.com/en/{k}" for k in range(9)]
