@@ -147,7 +147,7 @@ def test_fingerprints_and_edits(spark, texts):
 
 def test_word_statistics_and_model_scores(spark, texts):
     docs = table(spark, texts)
-    got = text_probability.text_probability(docs, F.col("doc_id") % 3 != 0, sample=10).orderBy("doc_id").collect()
+    got = text_probability.text_probability(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
     split = [[*(t or "").encode().lower().split(), None] for t in texts]
     train = [w for k, ws in enumerate(split) if k % 3 for w in ws]
     counts = {w: train.count(w) for w in {w for k, ws in enumerate(split) if len(ws) < 1000 for w in ws}}
@@ -218,6 +218,20 @@ def test_attention_gradients_equal_small_steps(model):
         assert slopes[name][at] == pytest.approx((ends[0] - ends[1]) / 0.04, abs=2e-4, rel=0.03)
 
 
+def test_attention_is_fitted_on_all_texts(spark, monkeypatch, model):
+    monkeypatch.setattr(text_probability, "FITTED", 1)
+    texts = [np.random.default_rng(k).integers(0, 40 + k % 200, 30 + k % 50) for k in range(1760)]
+    fitted, expected = causal_model.CausalModel(model.pairs), []
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(t.astype("<u4").tobytes(),) for t in texts], 8), "ids binary")
+    text_probability.fit_attention(rows, fitted)
+    for part in (texts[k:k + 220] for k in range(0, 1760, 220)):
+        alone = causal_model.CausalModel(model.pairs)
+        alone.fit(*causal_model.blocks_of(part, 299)[:2])
+        expected.append((alone.mean, sum(len(t) + 1 for t in part)))
+    for name, got in fitted.p.items():
+        assert np.allclose(got, np.average([m[name] for m, _ in expected], axis=0, weights=[n for _, n in expected]), atol=1e-3)
+
+
 def test_pairs_are_counted_over_all_texts(spark, monkeypatch):
     monkeypatch.setattr(text_probability, "PAIRS", 3)
     texts = [[1, 2, 1, 2, 1, 2, 3], [1, 2], []]
