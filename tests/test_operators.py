@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.graph import connected_components
-from strata.operators.joins import left_join
+from strata.operators.joins import frequent_values, left_join
 from strata.operators.ordering import add_row_number, next_in_group
 from strata.operators.pairs import cooccurring_pairs
 from conftest import rows
@@ -108,3 +108,19 @@ def test_connected_components_match_union_find(spark):
     got = connected_components(spark.createDataFrame([(v,) for v in vertices], "vertex long"),
                                spark.createDataFrame(edges, "src long, dst long"))
     assert {r["vertex"]: r["component"] for r in got.collect()} == want
+
+
+def test_lines_of_a_frequent_key_are_joined_in_many_tasks(spark):
+    lines = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 5 > 0, F.col("id")).alias("buyer"))
+    buyers = spark.createDataFrame([(7, "a"), (7, "b"), (9, "c"), (None, "d")], "number long, name string")
+    frequent, = frequent_values(lines, F.col("buyer"))
+    assert frequent == [7]
+    joined = left_join(lines, buyers.hint("merge"), F.col("buyer"), F.col("number"), frequent)
+    plain = lines.join(buyers, F.col("buyer") == F.col("number"), "left")
+    assert rows(joined) == rows(plain) and joined.count() == 6001  # line 7 has this buyer, too
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.where("buyer = 7").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) > 4 and max(t["count"] for t in tasks) < 2000
