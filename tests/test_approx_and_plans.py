@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.operators.ordering import add_row_number
+from strata.sources.tables import spread
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +74,22 @@ def test_distributed_numbering_moves_no_table_to_one_partition(spark):
     assert plan.count("SinglePartition") <= 1
     assert "Window" not in plan or "RowFrame" in plan
     assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 1001))
+
+
+def test_rows_are_only_spread_from_few_splits_and_in_parts_of_bounded_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    nearly_enough = spark.range(0, 1000, 1, max(2, cores - 1))
+    assert "Exchange" not in spread(nearly_enough)._jdf.queryExecution().executedPlan().toString()
+    if cores < 3:
+        pytest.skip("one split is enough for so few cores")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+             "spark.sql.shuffle.partitions": str(4 * cores)}
+    old = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        parts = spread(spark.range(0, 500_000, 1, 1)).groupBy(F.spark_partition_id()).agg(F.count("id").alias("n"), F.sum("id")).collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert len(parts) > cores and sum(r["n"] for r in parts) == 500_000
