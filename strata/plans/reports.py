@@ -63,19 +63,21 @@ def sales_cumulative_by_month(fact: DataFrame) -> DataFrame:
 
 
 def product_performance_yearly(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Each product's yearly sales against its own yearly average and against the previous year."""
+    """Each product's yearly sales against its own yearly average and against the previous year.
+
+    Both comparisons are windows over the yearly rows, so the fact is built and summed once.
+    """
     yearly = (fact.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
               .groupBy("product_key", F.year("order_date").alias("order_year"))
               .agg(_zero_sum("sales_amount").alias("current_sales")))
-    prev = yearly.select(F.col("product_key").alias("_pp_key"), (F.col("order_year") + 1).alias("_pp_year"),
-                         F.col("current_sales").alias("prev_year_sales"))
-    with_prev = yearly.join(prev, (F.col("product_key") == F.col("_pp_key")) & (F.col("order_year") == F.col("_pp_year")), "left")
-    named = left_join(with_prev, _products(dim_products, "product_name"), F.col("product_key"), F.col("_dp_key"))
-    avg = F.avg("current_sales").over(Window.partitionBy("product_key"))
+    years = Window.partitionBy("product_key")
+    # A frame of exactly the year before: a gap leaves it empty.
+    compared = yearly.select("*", F.avg("current_sales").over(years).alias("avg_sales"),
+                             F.max("current_sales").over(years.orderBy("order_year").rangeBetween(-1, -1)).alias("prev_year_sales"))
+    named = left_join(compared, _products(dim_products, "product_name"), F.col("product_key"), F.col("_dp_key"))
     return named.select(
-        "product_key", "order_year", "product_name", "current_sales",
-        avg.alias("avg_sales"),
-        (F.col("current_sales") - avg).alias("diff_from_avg"),
+        "product_key", "order_year", "product_name", "current_sales", "avg_sales",
+        (F.col("current_sales") - F.col("avg_sales")).alias("diff_from_avg"),
         "prev_year_sales",
         (F.col("current_sales") - F.col("prev_year_sales")).alias("yoy_change"))
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.operators.ordering import add_row_number
+from strata.plans import reports
 from strata.sources.tables import spread
 
+from conftest import rows
+
 
 @pytest.fixture(scope="module")
 def medium_gold(spark, data_dir):
@@ -93,3 +96,15 @@ def test_rows_are_only_spread_from_few_splits_and_in_parts_of_bounded_size(spark
         for name, value in old.items():
             spark.conf.set(name, value)
     assert len(parts) > cores and sum(r["n"] for r in parts) == 500_000
+
+
+def test_yearly_performance_reads_the_fact_once(spark):
+    # Product 1 sells 10 in 2020, 30 in 2021 and 5 in 2023; product 2 only has lines without an amount.
+    sold = F.array(*[F.struct(F.lit(p).cast("long").alias("product_key"), F.to_date(F.lit(d)).alias("order_date"), F.lit(a).cast("int").alias("sales_amount"))
+                     for p, d, a in [(1, "2020-02-01", 10), (1, "2021-01-01", 10), (1, "2021-12-31", 20), (1, "2023-05-05", 5), (2, "2021-01-01", None)]])
+    fact = spark.range(1).select(F.inline(sold))
+    products = spark.createDataFrame([(1, "bike")], "product_key long, product_name string")
+    got = reports.product_performance_yearly(fact, products)
+    assert rows(got) == [(1, 2020, "bike", 10, 15.0, -5.0, None, None), (1, 2021, "bike", 30, 15.0, 15.0, 10, 20),
+                         (1, 2023, "bike", 5, 15.0, -10.0, None, None), (2, 2021, None, 0, 0.0, 0.0, None, None)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1") == 1
