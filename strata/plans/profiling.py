@@ -11,10 +11,10 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType
 from ..schemas import BRONZE, TABLE_ORDER
 
 
-def _values(table: str, df: DataFrame) -> DataFrame:
-    """One row per value of every column: its text, and a number that puts values of other types in order."""
+def _values(df: DataFrame, first: int) -> DataFrame:
+    """One row per value of every column, numbered from ``first``: its text, and a number that puts values of other types in order."""
     entries = []
-    for ordinal, field in enumerate(df.schema.fields, 1):
+    for number, field in enumerate(df.schema.fields, first):
         value = F.col(field.name)
         if isinstance(field.dataType, StringType):
             rank = F.lit(0)
@@ -22,36 +22,35 @@ def _values(table: str, df: DataFrame) -> DataFrame:
             rank = F.unix_date(value.cast("date"))  # within a day, times are in order as text
         else:
             rank = value
-        entries.append(F.struct(F.lit(ordinal).alias("ordinal"), F.lit(field.name).alias("column_name"),
-                                F.lit(field.dataType.simpleString()).alias("type"), rank.cast("long").alias("rank"), value.cast("string").alias("value")))
-    return df.select(F.lit(table).alias("table_name"), F.inline(F.array(*entries)))
+        entries.append(F.struct(F.lit(number).alias("column"), rank.cast("long").alias("rank"), value.cast("string").alias("value")))
+    return df.select(F.inline(F.array(*entries)))
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """One row for each column of ``tables``: rows, missing, blank, padded and distinct values, smallest and largest.
 
     All tables are read once. Equal values are counted together before the shuffle, so a frequent value costs
-    one row per task, and everything else follows from the distinct values. A space is U+0020 only. A table
-    without rows still has a row for each column.
+    one row per task, and everything else follows from the distinct values. They carry only the number of their column,
+    since tasks hold many of them; names come last. A space is U+0020 only. A table without rows still has a row for each column.
     """
-    column = ["table_name", "ordinal", "column_name", "type"]
-    counted = (reduce(DataFrame.unionByName, [_values(t, df) for t, df in tables.items()])
-               .groupBy(*column, "rank", "value").agg(F.count(F.lit(1)).alias("n")))
-    # One more entry per column, counting no rows, keeps the columns of empty tables.
-    spark = next(iter(tables.values())).sparkSession
-    none = spark.createDataFrame([(t, k, f.name, f.dataType.simpleString(), None, None, 0) for t, df in tables.items()
-                                  for k, f in enumerate(df.schema.fields, 1)],
-                                 "table_name string, ordinal int, column_name string, type string, rank long, value string, n long")
-    text, value, n = F.col("type") == "string", F.col("value"), F.col("n")
+    names, parts = [], []
+    for table, df in tables.items():
+        parts.append(_values(df, len(names)))
+        names += [(len(names) + k, table, k + 1, f.name, f.dataType.simpleString()) for k, f in enumerate(df.schema.fields)]
+    counted = reduce(DataFrame.unionByName, parts).groupBy("column", "rank", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, n = F.col("value"), F.col("n")
     total = lambda condition: F.sum(F.when(condition, n).otherwise(0))
     entry = F.when(value.isNotNull(), F.struct("rank", "value"))
-    shown = lambda c: F.when(F.col("type") == "timestamp_ntz", F.substring_index(c, ".", 1)).otherwise(c)
-    profile = counted.unionByName(none).groupBy(*column).agg(
-        F.sum("n").alias("row_count"), total(value.isNull()).alias("null_count"),
-        total(text & (F.trim(value) == "")).alias("blank_count"), total(text & (F.trim(value) != value)).alias("padded_count"),
-        F.count("value").alias("distinct_count"), F.min(entry)["value"].alias("_min"), F.max(entry)["value"].alias("_max"))
-    return profile.select("table_name", "ordinal", "column_name", "row_count", "null_count", "blank_count", "padded_count",
-                          "distinct_count", shown(F.col("_min")).alias("min_value"), shown(F.col("_max")).alias("max_value"))
+    profile = counted.groupBy("column").agg(  # only text can be blank or padded
+        F.sum("n").alias("row_count"), total(value.isNull()).alias("null_count"), total(F.trim(value) == "").alias("blank_count"),
+        total(F.trim(value) != value).alias("padded_count"), F.count("value").alias("distinct_count"),
+        F.min(entry)["value"].alias("_min"), F.max(entry)["value"].alias("_max"))
+    spark = next(iter(tables.values())).sparkSession
+    named = spark.createDataFrame(names, "column int, table_name string, ordinal int, column_name string, type string").join(profile, "column", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    shown = lambda c: F.when(F.col("type") == "timestamp_ntz", F.substring_index(c, ".", 1)).otherwise(F.col(c))
+    return named.select("table_name", "ordinal", "column_name", count("row_count"), count("null_count"), count("blank_count"), count("padded_count"),
+                        count("distinct_count"), shown("_min").alias("min_value"), shown("_max").alias("max_value"))
 
 
 # A DuckDB statement of the same result, used by the tests.

@@ -67,6 +67,12 @@ def test_profile_of_padded_blank_missing_and_typed_values(spark):
         ("some", 3, "at", 4, 2, 0, 0, 2, "2024-01-02 00:00:00", "2024-01-02 03:04:05")]
 
 
+def test_profiled_values_move_without_the_names_of_their_column(spark):
+    plan = profiling.profile_columns({"some": spark.range(5)})._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any("column_name" in line for line in moved)
+
+
 def test_forecast_uses_no_line_of_its_own_period(spark):
     today = day("2024-12-31")
     past = today - dt.timedelta(90)
