@@ -26,6 +26,11 @@ def lines(spark, small_dir):
     return read_table(spark, small_dir, "landed_lines")
 
 
+def test_stored_tables_are_compressed_with_zstandard(spark, scratch):
+    stored, n = Warehouse(spark, str(scratch / "wh_compressed")).replace("gold", "numbers", spark.range(10))
+    assert n == stored.count() == 10 and all(".zstd." in file for file in stored.inputFiles())
+
+
 def test_rerun_changes_nothing(spark, scratch, lines):
     wh = Warehouse(spark, str(scratch / "wh_rerun"))
     audit = wh.load_all(lines, AS_OF).collect()
