@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.graph import connected_components
-from strata.operators.joins import frequent_values, left_join
+from strata.operators import joins
+from strata.operators.joins import frequent_values, left_join, lookup_join
 from strata.operators.ordering import add_row_number, next_in_group
 from strata.operators.pairs import cooccurring_pairs
 from conftest import rows
@@ -124,3 +125,16 @@ def test_lines_of_a_frequent_key_are_joined_in_many_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(tasks) > 4 and max(t["count"] for t in tasks) < 2000
+
+
+@pytest.mark.parametrize("small", [1, 1000])
+def test_lines_meet_a_large_lookup_table_in_parts_of_bounded_size(spark, monkeypatch, small):
+    monkeypatch.setattr(joins, "SMALL", small)
+    monkeypatch.setattr(joins, "ROWS", 200)
+    lines = spark.range(8000).select("id", F.when(F.col("id") % 4 > 0, F.col("id") % 900).alias("buyer"))
+    buyers = spark.range(500).select(F.col("id").alias("number"), F.concat(F.lit("n"), "id").alias("name"))
+    joined = lookup_join(lines, buyers, F.col("buyer"), F.col("number"))
+    assert rows(joined) == rows(lines.join(buyers, F.col("buyer") == F.col("number"), "left"))
+    if small == 1:
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 30 and max(t["count"] for t in tasks) < 600

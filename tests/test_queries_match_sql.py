@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from strata import jobs, operator_jobs
+from strata.operators import joins
 from strata.plans import (approx, checks, costing, customer_keys, customers, deliveries, demand, gold, profiling, reconcile,
                           reports, silver, warehouse)
 from strata.schemas import BRONZE
@@ -101,8 +102,9 @@ SCALE_PATH_CASES = ["gold_dim_customers", "gold_dim_products", "gold_fact_sales"
 
 
 @pytest.fixture()
-def scale_paths(spark):
+def scale_paths(spark, monkeypatch):
     """Join as large tables do, without broadcasts."""
+    monkeypatch.setattr(joins, "SMALL", 0)
     keys = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
