@@ -23,6 +23,18 @@ def _zero_sum(c: str):
     return F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long")
 
 
+def _row_per_value(df: DataFrame, keys: list[str], values: list[str], measures: list[str]) -> DataFrame:
+    """Each row of ``df`` once for each of ``values``, which stands alone; only the first comes with the ``measures``.
+
+    After grouping by ``keys`` and ``values``, every distinct value is in one row, so ``count`` counts them. This takes less
+    memory than several distinct counts in one aggregation, for which Spark adds a row for the measures.
+    """
+    def row(value: str):
+        kept = {value, *measures} if value == values[0] else {value}
+        return F.struct(*[(F.col(c) if c in kept else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in [*values, *measures]])
+    return df.select(*keys, F.inline(F.array(*[row(v) for v in values])))
+
+
 def _products(dim_products: DataFrame, *columns: str) -> DataFrame:
     return dim_products.select(F.col("product_key").alias("_dp_key"), *columns)
 
@@ -109,14 +121,18 @@ def top_products_by_revenue(fact: DataFrame, dim_products: DataFrame, top_n: int
 
 def customer_order_summary(fact: DataFrame, dim_customers: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Per customer: orders, revenue, units, products, first and last order, lifespan, recency."""
-    per_customer = (fact.where(F.col("customer_key").isNotNull())
+    bought = _row_per_value(fact.where(F.col("customer_key").isNotNull()), ["customer_key"], ["order_number", "product_key"],
+                            ["sales_amount", "quantity", "order_date"])
+    per_customer = (bought.groupBy("customer_key", "order_number", "product_key")
+                    .agg(F.sum("sales_amount").alias("_sales"), F.sum("quantity").alias("_quantity"),
+                         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
                     .groupBy("customer_key")
-                    .agg(F.countDistinct("order_number").alias("total_orders"),
-                         _zero_sum("sales_amount").alias("total_sales"),
-                         _zero_sum("quantity").alias("total_quantity"),
-                         F.countDistinct("product_key").alias("total_products"),
-                         F.min("order_date").alias("first_order_date"),
-                         F.max("order_date").alias("last_order_date")))
+                    .agg(F.count("order_number").alias("total_orders"),
+                         _zero_sum("_sales").alias("total_sales"),
+                         _zero_sum("_quantity").alias("total_quantity"),
+                         F.count("product_key").alias("total_products"),
+                         F.min("_first").alias("first_order_date"),
+                         F.max("_last").alias("last_order_date")))
     named = left_join(per_customer, _customers(dim_customers, "customer_number"),
                       F.col("customer_key"), F.col("_dc_key"))
     today = F.lit(as_of.date())
@@ -160,10 +176,12 @@ def sales_by_country_gender(fact: DataFrame, dim_customers: DataFrame) -> DataFr
                  .agg(_zero_sum("sales_amount").alias("_sales")))
     joined = left_join(per_order, _customers(dim_customers, "country", "gender"),
                        F.col("customer_key"), F.col("_dc_key"))
-    return (joined.groupBy("country", "gender")
+    return (_row_per_value(joined, ["country", "gender"], ["order_number", "customer_key"], ["_sales"])
+            .groupBy("country", "gender", "order_number", "customer_key").agg(F.sum("_sales").alias("_sales"))
+            .groupBy("country", "gender")
             .agg(F.sum("_sales").cast("long").alias("total_sales"),
-                 F.countDistinct("customer_key").alias("total_customers"),
-                 F.countDistinct("order_number").alias("total_orders")))
+                 F.count("customer_key").alias("total_customers"),
+                 F.count("order_number").alias("total_orders")))
 
 
 def sales_by_age_band(fact: DataFrame, dim_customers: DataFrame, as_of: _dt.datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """Approximate dashboards within their tolerance, and plan shapes that matter at scale."""
 
+import datetime as dt
 import math
 import os
 
@@ -108,3 +109,19 @@ def test_yearly_performance_reads_the_fact_once(spark):
     assert rows(got) == [(1, 2020, "bike", 10, 15.0, -5.0, None, None), (1, 2021, "bike", 30, 15.0, 15.0, 10, 20),
                          (1, 2023, "bike", 5, 15.0, -10.0, None, None), (2, 2021, None, 0, 0.0, 0.0, None, None)]
     assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1") == 1
+
+
+def test_customers_orders_and_products_are_counted_once_without_tripling_the_lines(spark):
+    day = dt.date(2024, 3, 1)
+    lines = [("o1", 1, 1, day, 5, 1), ("o1", 1, 1, None, 5, None), ("o1", 2, 1, day, None, 2), ("o2", 2, 1, dt.date(2024, 5, 1), 7, 1), (None, 3, 1, day, 1, 1),
+             ("o2", None, 2, None, 2, 1), ("o3", 1, None, day, 3, 1), (None, None, 3, None, None, None)]
+    fact = spark.createDataFrame(lines, "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int")
+    people = spark.createDataFrame([(1, "a", "X", "f"), (2, "b", "X", "f"), (3, "c", "Y", None)], "customer_key long, customer_number string, country string, gender string")
+    summary = reports.customer_order_summary(fact, people, dt.datetime(2025, 1, 1))
+    assert rows(summary.select("customer_key", "total_orders", "total_sales", "total_quantity", "total_products", "lifespan_months")) == [
+        (1, 2, 18, 5, 3, 2), (2, 1, 2, 1, 0, None), (3, 0, 0, 0, 0, None)]
+    by_country = reports.sales_by_country_gender(fact, people)
+    assert rows(by_country) == [(None, None, 3, 0, 1), ("X", "f", 20, 2, 2), ("Y", None, 0, 1, 0)]
+    for report in (summary, by_country):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert "Expand" not in plan
