@@ -69,6 +69,8 @@ class Aligner:
                              for i in range(sp.get_piece_size())]
         self._left_sizes, self._right_sizes = (np.array([len(b) for b in t]) for t in (self._left_bytes, self._right_bytes))
         self._lone = [sp.piece_to_id("▁")]
+        # Every id as it is written before each kind of mark.
+        self._written = [f"{i}{mark}" for i in range(max(len(self._left_bytes), len(self._right_bytes))) for mark in ",|;\n"]
         self._known = Remembered(self._align, REMEMBERED)
 
     def _right_ids(self, parts: list[str]) -> list[list[int]]:
@@ -99,7 +101,7 @@ class Aligner:
         marks = np.where(step == 0, 0, np.where(key % 2 == 0, 1, 2))
         b_counts = np.fromiter(map(len, right), np.int64, len(right))
         marks[np.searchsorted(key, 2 * (np.cumsum(b_counts) - 1) + 1, "right") - 1] = 3
-        texts = "".join(f"{i}{',|;\n'[m]}" for i, m in zip(ids.tolist(), marks.tolist())).split("\n")
+        texts = "".join(map(self._written.__getitem__, (ids * 4 + marks).tolist())).split("\n")
         bounds = np.searchsorted(lasts, np.cumsum(b_counts)).tolist()
         results, begin = [], 0
         for text, end, x, y in zip(texts, bounds, left, right):
