@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import is_calendar_yyyymmdd
 from ..functions.amounts import is_consistent_sale
 from ..functions.text import match_key
-from ..operators.joins import left_join
+from ..operators.joins import lookup_join
 from ..operators.quality import (distinct_values, duplicate_keys, leading_space_rows, out_of_order,
                                  out_of_range, unmatched)
 from ..schemas import GOLD, column_names
@@ -134,8 +134,8 @@ def check_fact_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products:
     """
     cust_cols = [c for c in column_names(GOLD["dim_customers"]) if c != "customer_key"]
     prod_cols = [c for c in column_names(GOLD["dim_products"]) if c != "product_key"]
-    out = left_join(fact, dim_customers.select(F.col("customer_key").alias("_ck"), *cust_cols), F.col("customer_key"), F.col("_ck"))
-    out = left_join(out, dim_products.select(F.col("product_key").alias("_pk"), *prod_cols), F.col("product_key"), F.col("_pk"))
+    out = lookup_join(fact, dim_customers.select(F.col("customer_key").alias("_ck"), *cust_cols), F.col("customer_key"), F.col("_ck"))
+    out = lookup_join(out, dim_products.select(F.col("product_key").alias("_pk"), *prod_cols), F.col("product_key"), F.col("_pk"))
     out = out.where(F.col("_ck").isNull() | F.col("_pk").isNull())
     return out.select(*fact.columns, *cust_cols, *prod_cols)
 
