@@ -4,10 +4,12 @@ import collections
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from strata.plans.warehouse import LoadFailed, Warehouse
 from strata.schemas import GOLD_ORDER, TABLE_ORDER
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 from conftest import AS_OF
@@ -31,6 +33,20 @@ def test_stored_tables_are_compressed_with_zstandard(spark, scratch):
     assert n == stored.count() == 10 and all(".zstd." in file for file in stored.inputFiles())
 
 
+def test_rows_are_stored_by_value_without_sorting_them_first(spark, monkeypatch):
+    name, write, files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def recorded(writer, *args, **options):
+        files.append(int(spark.conf.get(name)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    kinds = spark.range(1000).select("id", F.when(F.col("id") % 8 > 0, F.concat(F.lit("k"), F.col("id") % 8)).alias("kind"))
+    stored = materialize(kinds, "kind")
+    assert files[0] >= 8 and int(spark.conf.get(name)) == 0  # Spark sorts where this is 0
+    assert collections.Counter(map(tuple, stored.collect())) == collections.Counter(map(tuple, kinds.collect()))
+
+
 def test_rerun_changes_nothing(spark, scratch, lines):
     wh = Warehouse(spark, str(scratch / "wh_rerun"))
     audit = wh.load_all(lines, AS_OF).collect()
