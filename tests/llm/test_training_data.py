@@ -115,6 +115,19 @@ def test_every_accepted_pattern_of_replaced_words_is_found(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 455
 
 
+@pytest.mark.parametrize("module, run", [(token_files, token_files.tokenized), (similar_documents, similar_documents.similar_documents)])
+def test_texts_reach_python_in_small_batches(spark, texts, monkeypatch, module, run):
+    sizes, stored = [], module.materialize
+
+    def recorded(df):
+        sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return stored(df)
+
+    monkeypatch.setattr(module, "materialize", recorded)
+    assert run(table(spark, texts)).count() == len(texts)
+    assert sizes[0] <= 1024 < int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, texts, tmp_path):
     import os
     name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
