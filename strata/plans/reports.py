@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import full_years, month_start, months_between_calendar
-from ..operators.joins import left_join
+from ..operators.joins import left_join, lookup_join
 from ..operators.pairs import cooccurring_pairs
+from ..session import materialize
 
 
 def _zero_sum(c: str):
@@ -171,11 +172,14 @@ def customer_retention_cohorts(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_country_gender(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Revenue, customers and orders by customer country and gender."""
-    per_order = (fact.groupBy("customer_key", "order_number")
-                 .agg(_zero_sum("sales_amount").alias("_sales")))
-    joined = left_join(per_order, _customers(dim_customers, "country", "gender"),
-                       F.col("customer_key"), F.col("_dc_key"))
+    """Revenue, customers and orders by customer country and gender.
+
+    There are nearly as many orders as sales lines, so they are stored and meet their customers in parts of bounded size.
+    """
+    per_order = materialize(fact.groupBy("customer_key", "order_number")
+                            .agg(_zero_sum("sales_amount").alias("_sales")))
+    joined = lookup_join(per_order, _customers(dim_customers, "country", "gender"),
+                         F.col("customer_key"), F.col("_dc_key"))
     return (_row_per_value(joined, ["country", "gender"], ["order_number", "customer_key"], ["_sales"])
             .groupBy("country", "gender", "order_number", "customer_key").agg(F.sum("_sales").alias("_sales"))
             .groupBy("country", "gender")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
+from strata.operators import joins
 from strata.operators.ordering import add_row_number
 from strata.plans import reports
 from strata.sources.tables import spread
@@ -125,3 +126,14 @@ def test_customers_orders_and_products_are_counted_once_without_tripling_the_lin
     for report in (summary, by_country):
         plan = report._jdf.queryExecution().optimizedPlan().toString()
         assert "Expand" not in plan
+
+
+def test_orders_meet_their_customers_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL", 1)
+    monkeypatch.setattr(joins, "ROWS", 100)
+    fact = spark.range(2000).select(F.concat(F.lit("o"), F.floor(F.col("id") / 2)).alias("order_number"), (F.floor(F.col("id") / 2) % 7).alias("customer_key"),
+                                    F.lit(1).alias("sales_amount"))
+    people = spark.createDataFrame([(k, "XY"[k % 2], None) for k in range(6)], "customer_key long, country string, gender string")
+    report = reports.sales_by_country_gender(fact, people)
+    assert rows(report) == [(None, None, 284, 1, 142), ("X", None, 858, 3, 429), ("Y", None, 858, 3, 429)]
+    assert "RepartitionByExpression" in report._jdf.queryExecution().optimizedPlan().toString()
