customer_retention_cohorts: build the sales fact once

Symptom: The cohort report read and joined all sales lines twice, once for the months each customer buys in and once for its first month.
Evidence: On 6.6 million sales lines (0.10 GB) the plan joined the fact to itself: 16.4 million rows read, 310 CPU seconds a GB, 205 MB of shuffle written and 243 MB read.
Fix: A window over the distinct customer months gives each customer's first month, in place of the self-join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1307 -> 604 s, shuffle 2.35 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.98 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 5429 -> 2243 s, shuffle 14.16 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 5.86 GB, longest task 46 -> 8 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1209 -> 584 s, shuffle 2.32 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.98 GB, longest task 48 -> 6 s, peak JVM execution memory of a task 269 -> 171 MB.

@@ -160,14 +160,14 @@ def customer_retention_cohorts(fact: DataFrame) -> DataFrame:
     """Per first-order monthly cohort, customers active in each later month.
 
     Activity is reduced to distinct (customer, month) pairs before anything else, so a heavy
-    buyer contributes one row per month it buys in.
+    buyer contributes one row per month it buys in. A window over these pairs finds each
+    customer's first month, so the fact is built once.
     """
     active = (fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
               .select("customer_key", month_start("order_date").alias("_month")).distinct())
-    cohorts = active.groupBy("customer_key").agg(F.min("_month").alias("cohort_month"))
-    cohorts = cohorts.withColumnRenamed("customer_key", "_ck")
-    joined = active.join(cohorts, F.col("customer_key") == F.col("_ck"))
-    return (joined.groupBy("cohort_month", months_between_calendar("cohort_month", "_month").alias("months_since"))
+    first = F.min("_month").over(Window.partitionBy("customer_key"))
+    return (active.withColumn("cohort_month", first)
+            .groupBy("cohort_month", months_between_calendar("cohort_month", "_month").alias("months_since"))
             .agg(F.count(F.lit(1)).alias("active_customers")))
 
 

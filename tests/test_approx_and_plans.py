@@ -112,6 +112,16 @@ def test_yearly_performance_reads_the_fact_once(spark):
     assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1") == 1
 
 
+def test_retention_cohorts_read_the_fact_once(spark):
+    # Customer 1 buys twice in January and again in March; customer 2 from February on. Lines without customer or date don't count.
+    bought = F.array(*[F.struct(F.lit(c).cast("long").alias("customer_key"), F.to_date(F.lit(d)).alias("order_date"))
+                       for c, d in [(1, "2020-03-09"), (1, "2020-01-31"), (1, "2020-01-31"), (2, "2020-02-01"), (2, "2021-02-28"), (None, "2019-01-01"), (1, None), (3, None)]])
+    fact = spark.range(1).select(F.inline(bought))
+    got = reports.customer_retention_cohorts(fact)
+    assert rows(got) == [(dt.date(2020, 1, 1), 0, 1), (dt.date(2020, 1, 1), 2, 1), (dt.date(2020, 2, 1), 0, 1), (dt.date(2020, 2, 1), 12, 1)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1") == 1
+
+
 def test_customers_orders_and_products_are_counted_once_without_tripling_the_lines(spark):
     day = dt.date(2024, 3, 1)
     lines = [("o1", 1, 1, day, 5, 1), ("o1", 1, 1, None, 5, None), ("o1", 2, 1, day, None, 2), ("o2", 2, 1, dt.date(2024, 5, 1), 7, 1), (None, 3, 1, day, 1, 1),
