dormant_customers: compute only the sales columns in use

Symptom: The report took much more time on tables with over a million customers than their size explains: it needs two columns of the sales lines, but all were read and cleaned.
Evidence: The join that looks up customers hashed every column of a line to spread lines of frequent or missing customers. By Spark's event log on 19.8 million lines and 1.4 million customers, that stage took 211 of 354 CPU seconds; the profiler's 6.6 million lines (0.10 GB) took 202 CPU seconds a GB.
Fix: The lines are told apart by a hash of their first three columns, which hold the keys. A small lookup table, which goes to every task, is joined without any hash.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 973 -> 598 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.02 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4958 -> 2088 s, shuffle 11.95 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 6.10 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1117 -> 573 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.02 GB, longest task 47 -> 5 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -15,6 +15,7 @@ SHARE = 1000  # a value is frequent if at least one in so many rows holds it
 PARTS = 64  # the rows of a frequent value are dealt out over so many
 SMALL = 1_000_000  # a lookup table of at most so many rows goes to every task
 ROWS = 500_000  # rows that a task joins to a larger lookup table, about
+LEADING = 3  # columns, the first ones of a table, that tell apart the rows of a value; a table's keys come first
 
 
 def frequent_values(df: DataFrame, *values: Column) -> list[list]:
@@ -36,25 +37,26 @@ def lookup_join(left: DataFrame, lookup: DataFrame, left_key: Column, lookup_key
     """``left_join`` of a large ``left`` to a stored lookup table, whose rows are counted first.
 
     With a small ``lookup``, the rows of ``left`` stay where they are. Otherwise they are dealt out by key in parts of about
-    ``ROWS``, so that a task takes the same memory however large the table is.
+    ``ROWS``, so that a task takes the same memory however large the table is. Either way, only the columns that the caller
+    goes on to use, the key and the ``LEADING`` ones are read and computed.
     """
     if lookup.count() <= SMALL:
-        return left_join(left, F.broadcast(lookup), left_key, lookup_key)
+        return left.join(F.broadcast(lookup), left_key == lookup_key, "left")
     rows, (frequent,) = _count_values(left, left_key)
-    return left_join(left, lookup.hint("merge"), left_key, lookup_key, frequent, rows // ROWS + 1)
+    return left_join(left, lookup.hint("merge"), left_key, lookup_key, frequent, rows // ROWS + 1, left.columns[:LEADING])
 
 
 def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, frequent: list | None = None,
-              parts_of_left: int | None = None) -> DataFrame:
+              parts_of_left: int | None = None, told_by: list[str] | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; a NULL key never matches.
 
     The two sides must not share column names. Every left row is kept; several matches give
     several rows. Rows with a NULL key would all meet in one partition, so they are dealt out by a
-    hash of the row, which a task that runs again repeats. So are those whose key is in ``frequent``, over
-    ``PARTS``, each of which gets the right rows of that key. The result is the same whatever ``frequent`` holds.
+    hash of their columns ``told_by`` (by default all), which a task that runs again repeats. So are those whose key is in
+    ``frequent``, over ``PARTS``, each of which gets the right rows of that key. The result is the same whatever both hold.
     ``parts_of_left`` is the number of tasks that join, by default Spark's choice.
     """
-    row = F.xxhash64(*[F.col(c) for c in left.columns])
+    row = F.xxhash64(*[F.col(c) for c in told_by or left.columns])
     spread, parts = F.when(F.col(_LK).isNull(), row), F.array(F.lit(0).cast("long"))
     if frequent:
         spread = spread.when(F.col(_LK).isin(frequent), F.pmod(row, F.lit(PARTS)))

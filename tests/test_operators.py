@@ -138,3 +138,15 @@ def test_lines_meet_a_large_lookup_table_in_parts_of_bounded_size(spark, monkeyp
     if small == 1:
         tasks = joined.groupBy(F.spark_partition_id()).count().collect()
         assert len(tasks) > 30 and max(t["count"] for t in tasks) < 600
+
+
+@pytest.mark.parametrize("small", [0, 1000])
+def test_a_lookup_computes_only_the_columns_in_use(spark, monkeypatch, small):
+    monkeypatch.setattr(joins, "SMALL", small)
+    keys = [(None, None), ("o1", 1), ("o1", 1), ("o2", 1), ("o2", 9), (None, 2), ("o3", None)]
+    lines = spark.createDataFrame(keys, "number string, buyer long").select("number", "buyer", F.lit("x").alias("kind"), F.sha2("number", 256).alias("seal"))
+    buyers = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "id long, name string")
+    joined = lookup_join(lines, buyers, F.col("buyer"), F.col("id"))
+    assert rows(joined) == rows(lines.join(buyers, F.col("buyer") == F.col("id"), "left"))
+    assert rows(joined.select("buyer", "name")) == [(None, None), (None, None), (1, "a"), (1, "a"), (1, "a"), (2, "b"), (2, "c"), (9, None)]
+    assert "sha2" not in joined.select("buyer", "name")._jdf.queryExecution().optimizedPlan().toString()
