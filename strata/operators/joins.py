check_fact_orphans: find missing customers before joining their columns

Symptom: With over a million customers, the check shuffled all sales facts by customer to attach names and addresses, and then kept about one in a hundred.
Evidence: By Spark's event log on 19.8 million lines and 1.4 million customers (0.29 GB), 2424 MB of shuffle were written and 2540 MB read, in 475 CPU seconds; the facts were built twice with their columns.
Fix: The customer keys without a customer are found first, from distinct keys alone. Only the orphans are stored and joined to the customers' columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1093 -> 820 s, shuffle 10.33 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 1.97 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 190 -> 175 MB; at 6 GB of input CPU 5221 -> 3363 s, shuffle 61.73 -> 28.59 GB, spill 0.00 -> 0.00 GB, read 14.36 -> 11.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 1283 -> 861 s, shuffle 10.39 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 1.96 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 240 -> 259 MB.

@@ -46,6 +46,18 @@ def lookup_join(left: DataFrame, lookup: DataFrame, left_key: Column, lookup_key
     return left_join(left, lookup.hint("merge"), left_key, lookup_key, frequent, rows // ROWS + 1, left.columns[:LEADING])
 
 
+def missing_values(df: DataFrame, value: Column, lookup: DataFrame, lookup_key: Column) -> DataFrame:
+    """Each ``value`` of ``df`` that is the ``lookup_key`` of no row of the stored ``lookup``, once, as ``_missing``; never NULL.
+
+    With a small ``lookup``, the rows of ``df`` stay where they are. Otherwise each task sends every value it has once.
+    """
+    values = df.select(value.alias("_missing")).where(F.col("_missing").isNotNull())
+    known = lookup.select(lookup_key.alias("_known"))
+    if lookup.count() <= SMALL:
+        return values.join(F.broadcast(known), F.col("_missing") == F.col("_known"), "left_anti").distinct()
+    return values.distinct().join(known, F.col("_missing") == F.col("_known"), "left_anti")
+
+
 def left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, frequent: list | None = None,
               parts_of_left: int | None = None, told_by: list[str] | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON ``left_key = right_key``; a NULL key never matches.

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ..functions.dates import is_calendar_yyyymmdd
 from ..functions.amounts import is_consistent_sale
 from ..functions.text import match_key
-from ..operators.joins import lookup_join
+from ..operators.joins import lookup_join, missing_values
 from ..operators.quality import (distinct_values, duplicate_keys, leading_space_rows, out_of_order,
                                  out_of_range, unmatched)
 from ..schemas import GOLD, column_names
+from ..session import materialize
 
 
 def check_customer_id(customers: DataFrame) -> DataFrame:
@@ -130,13 +131,16 @@ def check_product_key_unique(dim_products: DataFrame) -> DataFrame:
 def check_fact_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Facts whose customer or product key finds no dimension row, with all three tables' columns.
 
-    Each dimension is joined once; a fact is kept when one of the joins found no key.
+    Nearly all facts have their customer, so the keys without one are found first, apart from the other columns. Only the
+    orphans then meet the customers, whose table may be large; they are stored, since their keys are counted before.
     """
     cust_cols = [c for c in column_names(GOLD["dim_customers"]) if c != "customer_key"]
     prod_cols = [c for c in column_names(GOLD["dim_products"]) if c != "product_key"]
-    out = lookup_join(fact, dim_customers.select(F.col("customer_key").alias("_ck"), *cust_cols), F.col("customer_key"), F.col("_ck"))
-    out = lookup_join(out, dim_products.select(F.col("product_key").alias("_pk"), *prod_cols), F.col("product_key"), F.col("_pk"))
-    out = out.where(F.col("_ck").isNull() | F.col("_pk").isNull())
+    missing = materialize(missing_values(fact, F.col("customer_key"), dim_customers, F.col("customer_key")))
+    out = lookup_join(fact, dim_products.select(F.col("product_key").alias("_pk"), *prod_cols), F.col("product_key"), F.col("_pk"))
+    out = lookup_join(out, missing, F.col("customer_key"), F.col("_missing"))
+    orphans = materialize(out.where(F.col("customer_key").isNull() | F.col("_missing").isNotNull() | F.col("_pk").isNull()))
+    out = lookup_join(orphans, dim_customers.select(F.col("customer_key").alias("_ck"), *cust_cols), F.col("customer_key"), F.col("_ck"))
     return out.select(*fact.columns, *cust_cols, *prod_cols)
 
 

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import joins
 from strata.plans import checks
 from strata.schemas import GOLD
 
@@ -55,6 +57,21 @@ def test_orphans_include_unknown_non_null_keys(spark):
     assert sorted(r["order_number"] for r in out.collect()) == ["SO2", "SO3"]
 
 
+@pytest.mark.parametrize("small", [0, 1000])
+def test_only_orphans_meet_the_customers_columns(spark, monkeypatch, small):
+    monkeypatch.setattr(joins, "SMALL", small)
+    keys = [("SO1", 1, 1), ("SO2", None, 1), ("SO3", 1, 99), ("SO3", 1, 99), ("SO4", 7, 2), ("SO5", 1, None), (None, 7, None), ("SO6", 1, 2)]
+    lines = F.array(*[F.struct(*[F.lit(v).cast(kind).alias(name) for v, kind, name in zip(k, ("string", "long", "long"), ("order_number", "product_key", "customer_key"))])
+                      for k in keys])
+    fact = spark.range(1).select(F.inline(lines)).select("*", *[F.lit(None).cast(GOLD["fact_sales"][c].dataType).alias(c) for c in GOLD["fact_sales"].fieldNames()[3:]])
+    customers = spark.createDataFrame([(k, 10 * k) + (None,) * 8 for k in (1, 2, 3)], GOLD["dim_customers"])
+    products = spark.createDataFrame([(1, 5) + (None,) * 9], GOLD["dim_products"])
+    out = checks.check_fact_orphans(fact, customers, products)
+    assert rows(out.select("order_number", "product_key", "customer_key", "customer_id", "product_id")) == [
+        (None, 7, None, None, None), ("SO2", None, 1, 10, None), ("SO3", 1, 99, None, 5), ("SO3", 1, 99, None, 5), ("SO4", 7, 2, 20, None), ("SO5", 1, None, None, 5)]
+    assert "Range (0, 1" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_sales_consistency_is_sorted_with_nulls_first(spark):
     df = spark.createDataFrame([(None, 1, 1), (5, 1, 5), (3, 1, 2), (None, 1, 1), (-1, 1, -1)],
                                "sls_sales int, sls_quantity int, sls_price int")
